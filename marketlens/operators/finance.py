@@ -215,10 +215,10 @@ def ops_cost(orders: DataFrame, calendar: DataFrame, ops_base, ops_item, weekend
     j = orders.join(F.broadcast(cal), "date_id", "left")
     is_weekend = F.coalesce(F.col("_we"), F.lit(False))
     base = _c(ops_base) + F.col("items_count") * _c(ops_item)
-    return j.drop("_we").withColumns({
+    return j.withColumns({
         "is_weekend": is_weekend,
         "ops_cost": F.when(is_weekend, base * _c(weekend_tax)).otherwise(base),
-    })
+    }).drop("_we")
 
 
 def order_economics(orders: DataFrame, rates: DataFrame) -> DataFrame:
@@ -229,8 +229,8 @@ def order_economics(orders: DataFrame, rates: DataFrame) -> DataFrame:
     j = orders.join(rates.select("seller_id", F.col("rate").alias("_rate")), "seller_id", "left")
     rate = F.coalesce(F.col("_rate"), F.lit(UNKNOWN_SELLER_SCENARIO_RATE))
     commission = F.col("price") * rate
-    return j.drop("_rate").withColumns({
+    return j.withColumns({
         "commission_revenue": commission,
         "net_profit": commission + (F.col("freight_value") - F.col("carrier_cost"))
         - F.col("ops_cost") - F.col("acquisition_cost"),
-    })
+    }).drop("_rate")

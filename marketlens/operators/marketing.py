@@ -185,22 +185,27 @@ def adstock_carryover(spark: SparkSession, ad_spend: DataFrame, channels: DataFr
         .select("date_id", "channel", "ad_stock")
 
 
-def cpc_clicks(ad_spend: DataFrame, channels: DataFrame, ad_eff: float | Column = 1.0) -> DataFrame:
-    """Clicks bought per day and channel at cost-per-click: trunc(spend / (cpc / ad_eff)).
+def clicks_from_spend(spend: DataFrame, channels: DataFrame, ad_eff: float | Column = 1.0) -> DataFrame:
+    """Clicks bought per row of a (date_id, channel, spend) table at cost-per-click pricing.
 
-    Channels without a cpc are left out. ``ad_eff`` may be a column (one per profile).
+    unit_cost = cpc / ad_eff; clicks = trunc(spend / unit_cost). Channels without a cpc
+    are left out. ``ad_eff`` may be a column (one value per profile row).
     """
     eff = ad_eff if isinstance(ad_eff, Column) else F.lit(float(ad_eff))
-    spend = daily_channel_spend(ad_spend)
     ch = channels.where(F.col("cpc").isNotNull()).select("channel", "cpc")
     j = spend.join(F.broadcast(ch), "channel")
     unit = F.col("cpc") / eff
-    return j.select(
-        date_id("spend_date").alias("date_id"), "channel",
-        F.col("spend").cast("decimal(18,2)").alias("spend"),
-        unit.alias("unit_cost"),
-        (F.col("spend").cast("double") / unit).cast("long").alias("clicks"),
-    )
+    return j.withColumns({
+        "unit_cost": unit,
+        "clicks": (F.col("spend").cast("double") / unit).cast("long"),
+    }).drop("cpc")
+
+
+def cpc_clicks(ad_spend: DataFrame, channels: DataFrame, ad_eff: float | Column = 1.0) -> DataFrame:
+    """Clicks bought per day and channel from the counted platform spend."""
+    spend = daily_channel_spend(ad_spend).select(
+        date_id("spend_date").alias("date_id"), "channel", F.col("spend").cast("decimal(18,2)").alias("spend"))
+    return clicks_from_spend(spend, channels, ad_eff).select("date_id", "channel", "spend", "unit_cost", "clicks")
 
 
 # Carry-over of bought clicks: share of a day's clicks landing on day +0, +1, +2, in tenths.
