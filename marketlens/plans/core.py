@@ -22,23 +22,51 @@ from marketlens.operators import attribution as A
 from marketlens.operators import finance as FI
 from marketlens.operators import marketing as M
 from marketlens.operators import warehouse as W
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.store import Store
 from marketlens.sources.tables import Sources
 
 
 class Marketplace:
-    """Lazily built warehouse and fact DataFrames over one source folder."""
+    """Lazily built warehouse and fact DataFrames over one source folder.
 
-    def __init__(self, spark: SparkSession, root: str, seed: int = 42):
+    Facts that several branches of one plan read (the order fact, the marketing fact,
+    the attributed orders and the item economics) are checkpointed on first use, so
+    each is computed once per job instead of once per branch and later plans stay
+    short. ``release`` drops the references so Spark's cleaner can remove the files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: int = 42, reuse: bool = True):
         self.spark = spark
         self.root = root
         self.src = Sources(spark, root)
         self.seed = seed
+        self.reuse = reuse
+        self._kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` once: a reliable checkpoint that also cuts its lineage.
+
+        Later plans start from the checkpoint files in the shared checkpoint folder, so
+        they are planned and run without replaying the upstream joins, and survive the
+        loss of the executors that computed them.
+        """
+        if not self.reuse:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        df = df.checkpoint(eager=True)
+        self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # warehouse ------------------------------------------------------------
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return W.fact_orders(self.src.shop_orders, self.src.order_items)
+        return self.keep(W.fact_orders(self.src.shop_orders, self.src.order_items))
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -55,17 +83,17 @@ class Marketplace:
     # marketing ------------------------------------------------------------
     @cached_property
     def marketing(self) -> DataFrame:
-        return M.marketing_daily(self.spark, self.src.ad_spend, self.src.channel_params)
+        return self.keep(M.marketing_daily(self.spark, self.src.ad_spend, self.src.channel_params))
 
     # attribution ----------------------------------------------------------
     @cached_property
     def attributed(self) -> DataFrame:
-        return A.attribute_weighted(self.fact_orders, self.marketing, self.seed)
+        return self.keep(A.attribute_weighted(self.fact_orders, self.marketing, self.seed))
 
     @cached_property
     def fact_orders_attributed(self) -> DataFrame:
-        return W.update_from(self.fact_orders, self.attributed.select("order_id", "marketing_channel"),
-                             "order_id", ["marketing_channel"], validate=False)
+        return self.keep(W.update_from(self.fact_orders, self.attributed.select("order_id", "marketing_channel"),
+                                       "order_id", ["marketing_channel"], validate=False))
 
     # finance --------------------------------------------------------------
     @cached_property
@@ -73,7 +101,7 @@ class Marketplace:
         """Unrounded item economics."""
         rates = FI.commission_by_hash(self.src.shop_sellers)
         cac = FI.unit_cac(self.marketing, self.fact_orders_attributed)
-        return FI.item_economics(self.fact_orders_attributed, rates, cac)
+        return self.keep(FI.item_economics(self.fact_orders_attributed, rates, cac))
 
     @cached_property
     def financials(self) -> DataFrame:
@@ -105,13 +133,17 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     st.write(mp.dim_date, "dwh", "dim_date")
     st.write(W.fact_payments(mp.src.order_payments), "dwh", "fact_payments")
     st.write(mp.fact_reviews, "dwh", "fact_reviews")
-    return st.write(mp.fact_orders, "dwh", "fact_orders", sort_within=["date_id"])
+    out = st.write(mp.fact_orders, "dwh", "fact_orders", sort_within=["date_id"])
+    mp.release()
+    return out
 
 
 def marketing_daily_build(spark: SparkSession, root: str) -> DataFrame:
     """Publish the dense daily channel marketing fact."""
     mp = Marketplace(spark, root)
-    return _store(spark, root).write(mp.marketing, "dwh", "fact_marketing_daily", sort_within=["date_id"])
+    out = _store(spark, root).write(mp.marketing, "dwh", "fact_marketing_daily", sort_within=["date_id"])
+    mp.release()
+    return out
 
 
 def attribute_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +153,7 @@ def attribute_orders(spark: SparkSession, root: str) -> DataFrame:
     merged = W.update_from(mp.fact_orders, attributed.select("order_id", "marketing_channel"),
                            "order_id", ["marketing_channel"])
     st.write(merged, "dwh", "fact_orders", sort_within=["date_id"])
+    mp.release()
     return attributed
 
 
@@ -130,6 +163,7 @@ def update_channels_merge(spark: SparkSession, root: str) -> DataFrame:
     merged = W.update_from(mp.fact_orders, mp.attributed.select("order_id", "marketing_channel"),
                            "order_id", ["marketing_channel"])
     out = st.write(merged, "dwh", "fact_orders", sort_within=["date_id"])
+    mp.release()
     return out.select("order_id", "order_item_id", "seller_id", "product_id", "date_id", "price",
                       "freight_value", "marketing_channel")
 
@@ -137,20 +171,26 @@ def update_channels_merge(spark: SparkSession, root: str) -> DataFrame:
 def unified_financials(spark: SparkSession, root: str) -> DataFrame:
     """Publish item-grain economics (money rounded to cents) as fact_financials."""
     mp = Marketplace(spark, root)
-    return _store(spark, root).write(mp.financials, "dwh", "fact_financials", sort_within=["date_id"])
+    out = _store(spark, root).write(mp.financials, "dwh", "fact_financials", sort_within=["date_id"])
+    mp.release()
+    return out
 
 
 def daily_profit_and_loss(spark: SparkSession, root: str) -> DataFrame:
     """What the marketplace earned or lost each day, and the spend no order absorbed."""
     mp = Marketplace(spark, root)
-    return _store(spark, root).write(mp.daily_pnl, "dwh", "fact_daily_pnl")
+    out = _store(spark, root).write(mp.daily_pnl, "dwh", "fact_daily_pnl")
+    mp.release()
+    return out
 
 
 def seller_subscription_billing(spark: SparkSession, root: str) -> DataFrame:
     """Publish each seller's monthly plan, chosen by trailing three-month GMV."""
     mp = Marketplace(spark, root)
     subs = FI.seller_subscriptions(FI.seller_rolling_gmv(mp.fact_orders))
-    return _store(spark, root).write(subs, "dwh", "fact_seller_subscriptions")
+    out = _store(spark, root).write(subs, "dwh", "fact_seller_subscriptions")
+    mp.release()
+    return out
 
 
 def order_rollup(spark: SparkSession, root: str) -> DataFrame:
