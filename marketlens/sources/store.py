@@ -87,3 +87,43 @@ class Store:
 
     def exists(self, namespace: str, name: str) -> bool:
         return self.current_path(namespace, name) is not None
+
+    # append-only parts -------------------------------------------------------
+    def part_complete(self, namespace: str, name: str, part: str) -> bool:
+        fs, p = self._fs(f"{self.table_dir(namespace, name)}/part={part}")
+        if not fs.exists(p):
+            return False
+        jvm = self.spark.sparkContext._jvm
+        for st in fs.listStatus(p):
+            marker = jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/_SUCCESS")
+            if st.isDirectory() and fs.exists(marker):
+                return True
+        return False
+
+    def write_part(self, df: DataFrame, namespace: str, name: str, part: str) -> bool:
+        """Append ``df`` as part ``part`` unless that part is already complete (idempotent).
+
+        Each attempt writes its own folder, so a retried micro-batch never sees or
+        doubles a half-written earlier attempt. Returns True when something was written.
+        """
+        if self.part_complete(namespace, name, part):
+            return False
+        df.write.mode("errorifexists").parquet(f"{self.table_dir(namespace, name)}/part={part}/a={_new_version()}")
+        return True
+
+    def read_parts(self, namespace: str, name: str, schema) -> DataFrame:
+        """Union of the first complete attempt of every part (empty when nothing was written)."""
+        fs, p = self._fs(self.table_dir(namespace, name))
+        paths = []
+        if fs.exists(p):
+            jvm = self.spark.sparkContext._jvm
+            for part in sorted(st.getPath().toString() for st in fs.listStatus(p)
+                               if st.isDirectory() and st.getPath().getName().startswith("part=")):
+                attempts = sorted(a.getPath().toString() for a in fs.listStatus(jvm.org.apache.hadoop.fs.Path(part))
+                                  if a.isDirectory())
+                done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{a}/_SUCCESS"))]
+                if done:
+                    paths.append(done[0])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

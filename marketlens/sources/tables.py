@@ -120,3 +120,20 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def read_source_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read one source as a file stream under its declared schema.
+
+    A source stored as a single file ``<root>/<name>.parquet`` is streamed from its
+    folder with a file-name filter; a source stored as a folder streams every file
+    added to it.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    single = os.path.join(root, f"{name}.parquet")
+    if "://" not in root and os.path.isfile(single):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    folder = single if os.path.isdir(single) else os.path.join(root, name)
+    return reader.parquet(folder)
