@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from marketlens.functions.exprs import inv_norm_cdf, lexicon_tokens, micro_units, word_tokens
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.session import ScratchTables
 
 # Portuguese stop words removed before topic modelling.
 PT_STOPWORDS = (
@@ -296,8 +296,10 @@ class NMF:
     the only state and stays model-sized.
     """
 
-    def __init__(self, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 42):
+    def __init__(self, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 42, keep=None):
         self.k, self.max_iter, self.tol, self.seed = k, max_iter, tol, seed
+        self._keep = keep
+        self._scratch: ScratchTables | None = None
         self.H: np.ndarray | None = None
         self.terms: list[str] = []
         self.errors: list[float] = []
@@ -315,8 +317,10 @@ class NMF:
         docs = (weights.join(F.broadcast(tix), "term")
                 .groupBy(*keys, "_mult").agg(F.sort_array(F.collect_list(F.struct("_ti", "weight"))).alias("_s"))
                 .select(*keys, "_mult", F.col("_s._ti").alias("idx"), F.col("_s.weight").alias("val")))
-        ensure_checkpoint_dir(spark)
-        self._docs = docs.checkpoint(eager=True)
+        if self._keep is None:
+            self._scratch = ScratchTables(spark)
+            self._keep = self._scratch.keep
+        self._docs = self._keep(docs)
         total = docs.select(F.sum(F.col("_mult") * F.aggregate("val", F.lit(0.0), lambda a, b: a + b)).alias("s"),
                             F.sum("_mult").alias("n")).collect()[0]
         mean_v = (total["s"] or 0.0) / max(1.0, float(total["n"] or 1) * T)
@@ -382,7 +386,9 @@ class NMF:
         return self._docs.mapInPandas(score, schema)
 
     def release(self) -> None:
-        self._docs = None
+        """Remove the document table written by ``fit`` (when this model wrote it)."""
+        if self._scratch is not None:
+            self._scratch.drop()
 
     def top_terms(self, n: int = 5) -> list[list[str]]:
         """The ``n`` heaviest terms of each topic, ties broken by term."""

@@ -22,7 +22,7 @@ from marketlens.operators import attribution as A
 from marketlens.operators import finance as FI
 from marketlens.operators import marketing as M
 from marketlens.operators import warehouse as W
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.session import ScratchTables
 from marketlens.sources.store import Store
 from marketlens.sources.tables import Sources
 
@@ -31,9 +31,9 @@ class Marketplace:
     """Lazily built warehouse and fact DataFrames over one source folder.
 
     Facts that several branches of one plan read (the order fact, the marketing fact,
-    the attributed orders and the item economics) are checkpointed on first use, so
+    the attributed orders and the item economics) are written once as scratch tables, so
     each is computed once per job instead of once per branch and later plans stay
-    short. ``release`` drops the references so Spark's cleaner can remove the files.
+    short. ``release`` removes the scratch files once the job has published.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: int = 42, reuse: bool = True):
@@ -42,26 +42,25 @@ class Marketplace:
         self.src = Sources(spark, root)
         self.seed = seed
         self.reuse = reuse
-        self._kept: list[DataFrame] = []
+        self._scratch: ScratchTables | None = None
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` once: a reliable checkpoint that also cuts its lineage.
+        """Materialise ``df`` once as a scratch table, cutting its lineage.
 
-        Later plans start from the checkpoint files in the shared checkpoint folder, so
+        Later plans start from the written files in the shared checkpoint folder, so
         they are planned and run without replaying the upstream joins, and survive the
         loss of the executors that computed them.
         """
         if not self.reuse:
             return df
-        ensure_checkpoint_dir(self.spark)
-        df = df.checkpoint(eager=True)
-        self._kept.append(df)
-        return df
+        if self._scratch is None:
+            self._scratch = ScratchTables(self.spark)
+        return self._scratch.keep(df)
 
     def release(self) -> None:
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        """Remove the scratch tables this object wrote; call once results are published."""
+        if self._scratch is not None:
+            self._scratch.drop()
 
     # warehouse ------------------------------------------------------------
     @cached_property

@@ -71,7 +71,7 @@ class Reviews:
             if self.docs(side).limit(MIN_SIDE_DOCS).count() < MIN_SIDE_DOCS:
                 self.models[side] = None
             else:
-                self.models[side] = T.NMF(k=4).fit(self.weights(side), [*DOC_KEYS, "clean_text"])
+                self.models[side] = T.NMF(k=4, keep=self.mp.keep).fit(self.weights(side), [*DOC_KEYS, "clean_text"])
         return self.models[side]
 
     def topics(self, side: str) -> DataFrame | None:
@@ -175,7 +175,9 @@ def review_satisfaction_enrichment(spark: SparkSession, root: str) -> DataFrame:
     r = Reviews(spark, root)
     out = r.reasons.select("review_id", "order_id", "product_id", "category", "customer_state", "customer_city",
                            "review_score", "satisfaction_score", "satisfaction_reason")
-    return _store(spark, root).write(out, "dwh", "fact_reviews_enriched")
+    published = _store(spark, root).write(out, "dwh", "fact_reviews_enriched")
+    r.mp.release()
+    return published
 
 
 def review_topic_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,7 @@ from marketlens.plans.core import (
     _store,
     with_ctes,
 )
+from marketlens.session import ScratchTables, ensure_checkpoint_dir
 from marketlens.sources.sinks import export_json
 from marketlens.sources.store import Store
 from marketlens.sources.tables import RAW_SOURCES, read_source
@@ -114,18 +115,19 @@ def _stage_finance(spark, root, st) -> int:
     src = _RawSources(spark, root, st)
     fact, marketing = st.read("dwh", "fact_orders"), st.read("dwh", "fact_marketing_daily")
     rates = FI.commission_by_hash(src.shop_sellers)
-    econ = FI.item_economics(fact, rates, FI.unit_cac(marketing, fact)).checkpoint(eager=True)
+    scratch = ScratchTables(spark)
+    econ = scratch.keep(FI.item_economics(fact, rates, FI.unit_cac(marketing, fact)))
     fin = st.write(FI.round_money(econ).select(*FINANCIALS_COLUMNS), "dwh", "fact_financials",
                    sort_within=["date_id"])
     st.write(FI.daily_pnl(econ, FI.daily_spend(marketing)), "dwh", "fact_daily_pnl")
     st.write(FI.seller_subscriptions(FI.seller_rolling_gmv(fact)), "dwh", "fact_seller_subscriptions")
-    return fin.count()
+    n = fin.count()
+    scratch.drop()
+    return n
 
 
 def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
     """Run the five stages in order, stopping at the first failure; one status row per stage."""
-    from marketlens.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     st = _store(spark, root)
     rows: list[tuple] = []

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,3 +77,32 @@ def dataset_tag(source_root: str) -> str:
     base = os.path.basename(os.path.normpath(source_root)) or "data"
     digest = hashlib.sha1(os.path.abspath(source_root).encode("utf-8")).hexdigest()[:10]
     return f"{base}-{digest}"
+
+
+class ScratchTables:
+    """Intermediate results written as Parquet under the shared checkpoint folder.
+
+    Writing a result once and reading it back cuts its lineage (later plans start
+    from the files), costs one pass (unlike an eager RDD checkpoint, which computes
+    its input twice), and survives the loss of the executors that computed it. The
+    folders are made by this object in this run, and ``drop`` removes exactly those.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.base = checkpoint_root(spark).rstrip("/") + "/marketlens-scratch"
+        self.paths: list[str] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.paths.clear()
