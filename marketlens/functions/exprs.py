@@ -181,7 +181,7 @@ def inv_norm_cdf(p: Column) -> Column:
 
 
 def inv_norm_cdf_sql(p: str) -> str:
-    """The same AS 241 formula as SQL text, for oracle queries."""
+    """The same AS 241 formula as SQL text, for SQL statements of the results."""
 
     class _S:
         def __init__(self, s):

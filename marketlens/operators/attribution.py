@@ -155,8 +155,10 @@ def attribute_capacity(orders: DataFrame, pool: DataFrame, org_base: Column | fl
     gap = -F.log1p(-u) / (F.col("clicks") - F.col("_j") + 1).cast("double")
     w_cum = Window.partitionBy(*keys, "date_id", "channel").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
     tokens = tokens.withColumn("_t", F.sum(gap).over(w_cum))
-    w_pos = Window.partitionBy(*keys, "date_id").orderBy("_t", "channel", "_j")
-    dealt = tokens.withColumn("_k", F.row_number().over(w_pos).cast("long")).select(
+    # Rank the day's tokens by time; a log-scale bucket of the time keeps a very large day
+    # spread over many tasks (the bucket never decreases as the time grows).
+    t_bucket = F.when(F.col("_t") > 0, F.floor(F.log2("_t") * 16)).otherwise(F.lit(-(2 ** 40))).cast("long")
+    dealt = rank_in_group(tokens, [*keys, "date_id"], ["_t", "channel", "_j"], out="_k", bucket=t_bucket).select(
         *keys, "date_id", "_k", F.col("channel").alias("_channel"), F.col("unit_cost").alias("_unit_cost"))
     served = ranked.join(dealt, [*keys, "date_id", "_k"], "left")
     converts = keyed_uniform("_seed", F.lit("bounce"), "order_id") >= F.col("_burn")

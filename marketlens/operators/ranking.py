@@ -10,24 +10,28 @@ inside its own bucket. The bucket counts form a small table (groups × buckets).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_in_group(df: DataFrame, group: list[str], order: str, out: str = "rank",
-                  prefix_chars: int = 2) -> DataFrame:
+def rank_in_group(df: DataFrame, group: list[str], order: str | list[str], out: str = "rank",
+                  prefix_chars: int = 2, bucket: Column | None = None) -> DataFrame:
     """Add ``out``, the 1-based position of each row within ``group`` by ascending ``order``.
 
-    ``order`` must be a string column; ties are broken arbitrarily but consistently.
-    Correct for any strings; work is spread across buckets when the keys' leading
-    characters vary (as with hex or random ids).
+    ``bucket`` must be non-decreasing in the order key; by default it is the first
+    ``prefix_chars`` characters of a single string ``order`` column. Ties are broken
+    arbitrarily but consistently. Correct for any data; the work is spread across
+    buckets when the bucket values vary.
     """
+    order_cols = [order] if isinstance(order, str) else list(order)
     b = "_rank_bucket"
-    with_b = df.withColumn(b, F.substring(F.col(order), 1, prefix_chars))
+    if bucket is None:
+        bucket = F.substring(F.col(order_cols[0]), 1, prefix_chars)
+    with_b = df.withColumn(b, bucket)
     counts = with_b.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, b, F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
-    w_in = Window.partitionBy(*group, b).orderBy(order)
+    w_in = Window.partitionBy(*group, b).orderBy(*order_cols)
     local = with_b.withColumn("_rn", F.row_number().over(w_in))
     ranked = local.join(offsets, [*group, b])
     return ranked.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop(b, "_rn", "_offset")

@@ -292,8 +292,9 @@ class NMF:
 
     Alternating non-negative least squares: with H fixed, every document's weights are
     solved exactly inside its partition; the partial sums WᵀV (k × T) and WᵀW (k × k)
-    are reduced to the driver, which solves H column by column. H (k × vocabulary) is
-    the only state and stays model-sized.
+    are reduced by a grouped sum (one row per matrix entry reaches the driver), which
+    then solves H column by column. H (k × vocabulary) is the only state and stays
+    model-sized.
     """
 
     def __init__(self, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 42, keep=None):
@@ -352,10 +353,14 @@ class NMF:
                                              + np.einsum("ni,ij,nj->n", W, Gb, W))))
                 yield pd.DataFrame({"A": [A.ravel()], "B": [B.ravel()], "err": [err]})
 
-            parts = self._docs.mapInPandas(stats, schema).collect()
-            A = sum(np.asarray(p["A"]) for p in parts).reshape(k, T)
-            B = sum(np.asarray(p["B"]) for p in parts).reshape(k, k)
-            err = float(sum(p["err"] for p in parts))
+            parts = self._docs.mapInPandas(stats, schema)
+            flat = parts.select(F.posexplode(F.concat("A", "B", F.array("err"))).alias("i", "v"))
+            vec = np.zeros(k * T + k * k + 1)
+            for r in flat.groupBy("i").agg(F.sum("v").alias("v")).collect():
+                vec[r["i"]] = r["v"]
+            A = vec[: k * T].reshape(k, T)
+            B = vec[k * T: k * T + k * k].reshape(k, k)
+            err = float(vec[-1])
             self.errors.append(err)
             H = nnls_small(B, A.T).T
             if prev is not None and abs(prev - err) <= self.tol * max(prev, 1e-12):

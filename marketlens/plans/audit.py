@@ -116,7 +116,7 @@ def physics_verdict_report(spark: SparkSession, root: str) -> DataFrame:
                              checks["mass_balance"])
 
 
-# Reference SQL ---------------------------------------------------------------------
+# Result SQL -------------------------------------------------------------------------
 
 _FIN = (*FULL_CHAIN, FINANCIALS_CTE)
 

@@ -253,7 +253,7 @@ def carryover_pool(spark: SparkSession, root: str) -> DataFrame:
     return M.carryover_pool(M.cpc_clicks(mp.src.ad_spend, mp.src.channel_params))
 
 
-# Reference SQL ---------------------------------------------------------------------
+# Result SQL -------------------------------------------------------------------------
 
 FACT_ORDERS_CTE = """
 fact_orders AS (

@@ -165,7 +165,7 @@ def restated_spend_report(spark: SparkSession, root: str) -> DataFrame:
         F.floor(F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")) / 86400).cast("int").alias("lag_days"))
 
 
-# Reference SQL ---------------------------------------------------------------------
+# Result SQL -------------------------------------------------------------------------
 
 MONTHLY_WASTE_SQL = with_ctes(*FULL_CHAIN, PNL_CTE, final="""
 SELECT CAST(date_id // 100 AS INTEGER) AS month_id, sum(total_marketing_spend) AS total_marketing_spend,

@@ -190,7 +190,7 @@ def review_topic_mix(spark: SparkSession, root: str) -> DataFrame:
                                           (F.col("rows") / F.col("_cat_rows")).alias("share"), "mean_score")
 
 
-# Reference SQL ---------------------------------------------------------------------
+# Result SQL -------------------------------------------------------------------------
 
 _TOKENS = ("list_filter(list_transform(string_split_regex(lower(coalesce({m}, '')), '[ \\t\\r\\n]+'), "
            "lambda t: regexp_replace(t, '^[.,;:!?\"''()]+|[.,;:!?\"''()]+$', '', 'g')), lambda t: length(t) > 0)")

@@ -154,7 +154,7 @@ def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, STAGES_SCHEMA)
 
 
-# Reference SQL ---------------------------------------------------------------------
+# Result SQL -------------------------------------------------------------------------
 
 INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count, 'loaded' AS status FROM {n}" for n in RAW_SOURCES)

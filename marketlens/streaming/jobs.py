@@ -148,7 +148,7 @@ def stream_review_scoring(spark: SparkSession, root: str) -> DataFrame:
     return st.read_parts("streams", "scored_reviews", SCORED_SCHEMA)
 
 
-# Reference SQL ---------------------------------------------------------------------
+# Result SQL -------------------------------------------------------------------------
 
 _LATEST = """
 WITH latest AS (

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with a reference SQL query run by DuckDB over the same tables."""
+"""Compare a Spark DataFrame with a SQL query run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
