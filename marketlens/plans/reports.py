@@ -286,3 +286,67 @@ SELECT spend_date, campaign_id, arg_max(channel, loaded_at) AS channel, count(*)
   CAST(arg_max(spend, loaded_at) - arg_min(spend, loaded_at) AS DECIMAL(18,2)) AS change,
   CAST(floor(date_diff('second', min(loaded_at), max(loaded_at)) / 86400.0) AS INTEGER) AS lag_days
 FROM d GROUP BY spend_date, campaign_id HAVING count(*) >= 2"""
+
+
+def delivery_performance_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase month: delivered orders, the share delivered late and the mean delay in days.
+
+    An order is late when its floored elapsed days to delivery exceed the floored days to
+    the estimate by more than the two-day grace; delay is actual minus estimated days.
+    Delivered orders without a delivery time are counted but carry no delay.
+    """
+    o = Marketplace(spark, root).src.shop_orders.dropDuplicates(["order_id"])
+    from marketlens.functions.exprs import parse_ts
+
+    buy = parse_ts("order_purchase_timestamp")
+    got = parse_ts("order_delivered_customer_date")
+    est = parse_ts("order_estimated_delivery_date")
+    delay = F.when(got.isNotNull(), whole_days(buy, got) - whole_days(buy, est))
+    d = o.where(F.col("order_status") == "delivered").select(
+        (F.year(buy) * 100 + F.month(buy)).alias("month_id"), delay.alias("delay"))
+    return d.groupBy("month_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(F.col("delay") > 2).alias("late_orders"),
+        (F.count_if(F.col("delay") > 2) / F.count(F.lit(1))).alias("late_share"),
+        F.avg("delay").alias("mean_delay_days"))
+
+
+def customer_repeat_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort month (a person's first purchase month): people and the share who ordered again.
+
+    People are ``customer_unique_id`` values; an order counts once however many lines it has.
+    """
+    src = Marketplace(spark, root).src
+    from marketlens.functions.exprs import parse_ts
+
+    orders = src.shop_orders.dropDuplicates(["order_id"]).select(
+        "customer_id", parse_ts("order_purchase_timestamp").alias("ts"))
+    people = src.shop_customers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
+    per_person = orders.join(people, "customer_id").groupBy("customer_unique_id").agg(
+        F.min("ts").alias("first"), F.count(F.lit(1)).alias("orders"))
+    return per_person.groupBy((F.year("first") * 100 + F.month("first")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_customers"),
+        (F.count_if(F.col("orders") >= 2) / F.count(F.lit(1))).alias("repeat_share"))
+
+
+DELIVERY_PERFORMANCE_MONTHLY_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders),
+d AS (
+  SELECT year(try_cast(order_purchase_timestamp AS TIMESTAMP)) * 100 + month(try_cast(order_purchase_timestamp AS TIMESTAMP)) AS month_id,
+    CASE WHEN try_cast(order_delivered_customer_date AS TIMESTAMP) IS NOT NULL THEN
+      CAST(floor(date_diff('second', try_cast(order_purchase_timestamp AS TIMESTAMP), try_cast(order_delivered_customer_date AS TIMESTAMP)) / 86400.0) AS BIGINT)
+      - coalesce(CAST(floor(date_diff('second', try_cast(order_purchase_timestamp AS TIMESTAMP), try_cast(order_estimated_delivery_date AS TIMESTAMP)) / 86400.0) AS BIGINT), 0)
+    END AS delay
+  FROM o WHERE order_status = 'delivered')
+SELECT CAST(month_id AS INTEGER) AS month_id, count(*) AS delivered_orders, count(*) FILTER (WHERE delay > 2) AS late_orders,
+  count(*) FILTER (WHERE delay > 2) / count(*) AS late_share, avg(delay) AS mean_delay_days
+FROM d GROUP BY month_id"""
+
+CUSTOMER_REPEAT_PURCHASES_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) customer_id, try_cast(order_purchase_timestamp AS TIMESTAMP) AS ts FROM shop_orders),
+c AS (SELECT DISTINCT ON (customer_id) customer_id, customer_unique_id FROM shop_customers),
+p AS (SELECT c.customer_unique_id, min(o.ts) AS first, count(*) AS orders FROM o JOIN c USING (customer_id) GROUP BY 1)
+SELECT CAST(year(first) * 100 + month(first) AS INTEGER) AS cohort_month, count(*) AS customers,
+  count(*) FILTER (WHERE orders >= 2) AS repeat_customers, count(*) FILTER (WHERE orders >= 2) / count(*) AS repeat_share
+FROM p GROUP BY 1"""
