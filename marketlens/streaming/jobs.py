@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from marketlens.functions.exprs import parse_ts
 from marketlens.operators import text as T
 from marketlens.session import dataset_tag, warehouse_root
-from marketlens.sources.store import Store
+from marketlens.sources.store import Store, _new_version
 from marketlens.sources.tables import read_source, read_source_stream
 
 CAMPAIGN_DAY = ["spend_date", "campaign_id"]
+CAMPAIGN_DAY_SCHEMA = ("spend_date date, campaign_id bigint, channel string, spend decimal(18,2), "
+                       "impressions bigint, loaded_at timestamp_ntz, load_times array<timestamp_ntz>")
+CHANNEL_DAILY_SCHEMA = "spend_date date, channel string, spend decimal(28,2), campaigns bigint, restated bigint"
 LINE_COLUMNS = ["channel", "spend", "impressions", "loaded_at"]
 
 
@@ -29,6 +32,22 @@ def stream_store(spark: SparkSession, root: str, base: str | None = None) -> Sto
     return Store(spark, f"{b}/marketlens/{dataset_tag(root)}")
 
 
+def checkpoint_for(store: Store, table_dir: str, has_output: bool) -> str:
+    """The checkpoint folder of a stream writing to ``table_dir``.
+
+    Resumes the newest checkpoint while the output holds data. When the output has no
+    complete data (never written, or written in another layout), a fresh checkpoint is
+    started so the stream reprocesses its source instead of resuming past lost output.
+    """
+    fs, p = store._fs(table_dir)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p)
+                    if st.isDirectory() and st.getPath().getName().startswith("_checkpoint")), reverse=True) \
+        if fs.exists(p) else []
+    if has_output and names:
+        return f"{table_dir}/{names[0]}"
+    return f"{table_dir}/_checkpoint-{_new_version()}"
+
+
 def merge_campaign_days(prev: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Latest load per campaign day over the previous table and new report lines.
 
@@ -51,15 +70,75 @@ def channel_daily(campaign_days: DataFrame) -> DataFrame:
         F.count_if(F.size("load_times") >= 2).alias("restated"))
 
 
-def run_ad_spend_stream(spark: SparkSession, root: str, store: Store, table: str = "campaign_days",
+class MonthlyTable:
+    """A table partitioned by month where each write replaces only the months it contains.
+
+    Every write is one job: a new version folder ``v=<id>`` holding ``month=<yyyyMM>``
+    sub-folders, complete once Spark's commit writes ``_SUCCESS``. Readers take, for each
+    month, the newest complete version that contains it, so an upsert rewrites just the
+    months a micro-batch touches and a failed write is never visible.
+    """
+
+    def __init__(self, store: Store, namespace: str, name: str):
+        self.store, self.namespace, self.name = store, namespace, name
+
+    def _current(self) -> dict[int, str]:
+        store = self.store
+        root = store.table_dir(self.namespace, self.name)
+        fs, p = store._fs(root)
+        if not fs.exists(p):
+            return {}
+        jvm = store.spark.sparkContext._jvm
+        versions = sorted((st.getPath().getName() for st in fs.listStatus(p)
+                           if st.isDirectory() and st.getPath().getName().startswith("v=")), reverse=True)
+        current: dict[int, str] = {}
+        for v in versions:
+            vdir = jvm.org.apache.hadoop.fs.Path(f"{root}/{v}")
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{v}/_SUCCESS")):
+                continue
+            for st in fs.listStatus(vdir):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("month="):
+                    current.setdefault(int(name.split("=", 1)[1]), f"{root}/{v}/{name}")
+        return current
+
+    def months(self) -> list[int]:
+        return sorted(self._current())
+
+    def read(self, months: list[int] | None = None) -> DataFrame | None:
+        current = self._current()
+        keys = sorted(current) if months is None else sorted(set(months) & set(current))
+        paths = [current[m] for m in keys]
+        return self.store.spark.read.parquet(*paths) if paths else None
+
+    def write(self, df: DataFrame, month_col: str, sort_within: list[str] | None = None) -> None:
+        """Write ``df`` (all rows of every month it contains) as the new version of those months."""
+        out = df.withColumn("month", _month(month_col))
+        if sort_within:
+            out = out.sortWithinPartitions("month", *sort_within)
+        out.write.partitionBy("month").parquet(f"{self.store.table_dir(self.namespace, self.name)}/v={_new_version()}")
+
+
+def _month(col: str):
+    return (F.year(col) * 100 + F.month(col)).cast("int")
+
+
+def run_ad_spend_stream(spark: SparkSession, root: str, store: Store, table: str = "campaign_day_spend",
                         max_files: int | None = None, checkpoint: str | None = None) -> None:
-    """Upsert streamed report lines into the campaign-day table and refresh channel totals."""
-    cp = checkpoint or f"{store.table_dir('streams', table)}/_checkpoint"
+    """Upsert streamed report lines into the campaign-day table and refresh channel totals.
+
+    Both tables are kept per month; each micro-batch rewrites only the months its lines
+    fall in (the list of touched months is the only thing collected to the driver).
+    """
+    days = MonthlyTable(store, "streams", table)
+    daily = MonthlyTable(store, "streams", f"{table}_channel_daily")
+    cp = checkpoint or checkpoint_for(store, store.table_dir("streams", table), bool(days.months()))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = store.read("streams", table) if store.exists("streams", table) else None
-        merged = store.write(merge_campaign_days(prev, batch), "streams", table, sort_within=["spend_date"])
-        store.write(channel_daily(merged), "streams", f"{table}_channel_daily")
+        months = [r[0] for r in batch.select(_month("spend_date")).distinct().collect()]
+        merged = merge_campaign_days(days.read(months), batch)
+        days.write(merged, "spend_date", sort_within=["spend_date"])
+        daily.write(channel_daily(days.read(months)), "spend_date")
 
     q = (read_source_stream(spark, root, "ad_spend", max_files).writeStream
          .option("checkpointLocation", cp).foreachBatch(upsert).trigger(availableNow=True).start())
@@ -70,14 +149,16 @@ def stream_ad_spend_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Campaign-day spend kept current from streamed report lines, the latest load winning."""
     st = stream_store(spark, root)
     run_ad_spend_stream(spark, root, st)
-    return st.read("streams", "campaign_days").drop("load_times")
+    out = MonthlyTable(st, "streams", "campaign_day_spend").read()
+    return (out if out is not None else spark.createDataFrame([], CAMPAIGN_DAY_SCHEMA)).drop("load_times")
 
 
 def stream_channel_spend_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily spend per channel from streamed report lines, restatements replacing earlier figures."""
     st = stream_store(spark, root)
     run_ad_spend_stream(spark, root, st)
-    return st.read("streams", "campaign_days_channel_daily")
+    out = MonthlyTable(st, "streams", "campaign_day_spend_channel_daily").read()
+    return out if out is not None else spark.createDataFrame([], CHANNEL_DAILY_SCHEMA)
 
 
 def orders_daily_counts(orders: DataFrame) -> DataFrame:
@@ -95,7 +176,7 @@ def run_orders_stream(spark: SparkSession, root: str, store: Store, table: str =
     The stream first drops repeated order ids (state kept in the checkpoint), then
     aggregates per day in update mode; each batch's updated days replace their rows.
     """
-    cp = checkpoint or f"{store.table_dir('streams', table)}/_checkpoint"
+    cp = checkpoint or checkpoint_for(store, store.table_dir("streams", table), store.exists("streams", table))
     counts = orders_daily_counts(read_source_stream(spark, root, "shop_orders", max_files).dropDuplicates(["order_id"]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -130,7 +211,8 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 def run_review_stream(spark: SparkSession, root: str, store: Store, table: str = "scored_reviews",
                       max_files: int | None = None, checkpoint: str | None = None) -> None:
     """Score review rows as they arrive; exact repeats (in any batch) are scored once."""
-    cp = checkpoint or f"{store.table_dir('streams', table)}/_checkpoint"
+    has_parts = store.read_parts("streams", table, SCORED_SCHEMA).inputFiles() != []
+    cp = checkpoint or checkpoint_for(store, store.table_dir("streams", table), has_parts)
     lexicon = read_source(spark, root, "sentiment_lexicon")
     distinct_rows = read_source_stream(spark, root, "order_reviews", max_files).dropDuplicates()
 

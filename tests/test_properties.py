@@ -206,7 +206,7 @@ def test_stream_upsert_survives_restart_and_batching(spark, small):
     for f in files[3:]:
         shutil.copy(os.path.join(staged, f), live)
     J.run_ad_spend_stream(spark, root, store, max_files=2)
-    got = store.read("streams", "campaign_days").drop("load_times")
+    got = J.MonthlyTable(store, "streams", "campaign_day_spend").read().drop("load_times")
     want = M.latest_loads(spark.read.parquet(os.path.join(small, "ad_spend.parquet")))
     cols = ["spend_date", "campaign_id", "channel", "spend", "impressions", "loaded_at"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
