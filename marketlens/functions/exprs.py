@@ -65,6 +65,11 @@ def micro_units(col: str | Column) -> Column:
     return F.rint(c * F.lit(float(MICRO))).cast("long")
 
 
+def money_sum(col: str | Column) -> Column:
+    """Exact, order-independent sum of a money column: Σ millionths / 10^6."""
+    return F.sum(micro_units(col)) / F.lit(float(MICRO))
+
+
 def cents_from_micro(col: str | Column) -> Column:
     """Round an integer number of millionths to cents, half to even, as a double."""
     s = F.col(col) if isinstance(col, str) else col

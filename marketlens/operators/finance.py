@@ -164,22 +164,26 @@ def seller_rolling_gmv(fact: DataFrame, months: int = 3) -> DataFrame:
     """Monthly GMV per seller, zero-filled between its first and last month, with a trailing mean.
 
     Lines are reduced to (seller, month) first, so the seller window sees one row per
-    month however many lines a large seller has.
+    month however many lines a large seller has. GMV is kept as exact millionths
+    (``gmv_u``), so plan thresholds do not depend on summation order.
     """
     month = F.trunc(F.to_date(F.col("order_purchase_timestamp")), "month")
-    monthly = fact.groupBy("seller_id", month.alias("month")).agg(F.sum("price").alias("gmv"))
+    monthly = fact.groupBy("seller_id", month.alias("month")).agg(F.sum(micro_units("price")).alias("gmv_u"))
     span = monthly.groupBy("seller_id").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     dense = span.select("seller_id", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    j = dense.join(monthly, ["seller_id", "month"], "left").fillna(0.0, subset=["gmv"])
+    j = dense.join(monthly, ["seller_id", "month"], "left").fillna(0, subset=["gmv_u"])
     w = Window.partitionBy("seller_id").orderBy("month").rowsBetween(-(months - 1), 0)
-    return j.withColumn("rolling_gmv", F.avg("gmv").over(w))
+    return j.withColumns({
+        "rolling_gmv_u": F.avg("gmv_u").over(w),
+        "gmv": F.col("gmv_u") / F.lit(1e6),
+    }).withColumn("rolling_gmv", F.col("rolling_gmv_u") / F.lit(1e6))
 
 
 def seller_subscriptions(rolling: DataFrame) -> DataFrame:
     """Plan and fee per seller and month from the trailing GMV."""
     plan, fee = None, None
     for bound, name, amount in SUBSCRIPTION_PLANS:
-        cond = F.col("rolling_gmv") > bound
+        cond = F.col("rolling_gmv_u") > F.lit(bound * 1e6)
         plan = F.when(cond, F.lit(name)) if plan is None else plan.when(cond, F.lit(name))
         fee = F.when(cond, F.lit(amount)) if fee is None else fee.when(cond, F.lit(amount))
     return rolling.select(

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.exprs import date_id, parse_ts
+from marketlens.functions.exprs import date_id, money_sum, parse_ts
 
 CALENDAR_START = _dt.date(2016, 1, 1)
 CALENDAR_END = _dt.date(2023, 12, 31)
@@ -128,8 +128,8 @@ def order_rollup(fact: DataFrame, start_id: int = 20170101, end_id: int = 201808
         .agg(
             F.max("seller_id").alias("seller_id"),
             F.max("product_id").alias("product_id"),
-            F.sum("price").alias("price"),
-            F.sum("freight_value").alias("freight_value"),
+            money_sum("price").alias("price"),
+            money_sum("freight_value").alias("freight_value"),
             F.count(F.lit(1)).alias("items_count"),
         )
     )

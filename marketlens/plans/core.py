@@ -442,6 +442,11 @@ pnl AS (
   FROM pnl_raw)"""
 
 
+def msum(x: str) -> str:
+    """SQL for the exact money sum used by the jobs: Σ round_even(x × 10^6) / 10^6."""
+    return f"(sum(CAST(round_even(({x}) * 1000000.0, 0) AS BIGINT)) / 1000000.0)"
+
+
 def with_ctes(*ctes: str, final: str) -> str:
     """Join CTE fragments into one recursive WITH query ending in ``final``."""
     return "WITH RECURSIVE " + ",".join(c.strip("\n") for c in ctes) + "\n" + final
@@ -487,7 +492,8 @@ UNIFIED_FINANCIALS_SQL = with_ctes(*FULL_CHAIN, FINANCIALS_CTE, final="SELECT *
 DAILY_PROFIT_AND_LOSS_SQL = with_ctes(*FULL_CHAIN, PNL_CTE, final="SELECT * FROM pnl")
 SELLER_SUBSCRIPTION_BILLING_SQL = with_ctes(FACT_ORDERS_CTE, final="""
 , monthly AS (
-  SELECT seller_id, date_trunc('month', order_purchase_timestamp)::DATE AS month, sum(price) AS gmv
+  SELECT seller_id, date_trunc('month', order_purchase_timestamp)::DATE AS month,
+    sum(CAST(round_even(price * 1000000.0, 0) AS BIGINT)) AS gmv_u
   FROM fact_orders GROUP BY 1, 2),
 span AS (SELECT seller_id, min(month) AS lo, max(month) AS hi FROM monthly GROUP BY 1),
 dense AS (
@@ -495,15 +501,16 @@ dense AS (
   FROM span s, LATERAL generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 MONTH) AS t(m)),
 rolled AS (
   SELECT d.seller_id, d.month,
-    avg(coalesce(m.gmv, 0.0)) OVER (PARTITION BY d.seller_id ORDER BY d.month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling
+    avg(coalesce(m.gmv_u, 0)) OVER (PARTITION BY d.seller_id ORDER BY d.month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_u
   FROM dense d LEFT JOIN monthly m ON m.seller_id = d.seller_id AND m.month = d.month)
 SELECT CAST(strftime(month, '%Y%m%d') AS INTEGER) AS date_id, seller_id,
-  CASE WHEN rolling > 10000 THEN 'Enterprise' WHEN rolling > 2000 THEN 'Pro' ELSE 'Basic' END AS plan_type,
-  CASE WHEN rolling > 10000 THEN 999.90 WHEN rolling > 2000 THEN 199.90 ELSE 49.90 END::DOUBLE AS subscription_fee
+  CASE WHEN rolling_u > 10000000000 THEN 'Enterprise' WHEN rolling_u > 2000000000 THEN 'Pro' ELSE 'Basic' END AS plan_type,
+  CASE WHEN rolling_u > 10000000000 THEN 999.90 WHEN rolling_u > 2000000000 THEN 199.90 ELSE 49.90 END::DOUBLE
+    AS subscription_fee
 FROM rolled""")
 ORDER_ROLLUP_SQL = with_ctes(FACT_ORDERS_CTE, final="""
-SELECT order_id, date_id, max(seller_id) AS seller_id, max(product_id) AS product_id, sum(price) AS price,
-  sum(freight_value) AS freight_value, count(*) AS items_count
+SELECT order_id, date_id, max(seller_id) AS seller_id, max(product_id) AS product_id,
+  """ + msum("price") + """ AS price, """ + msum("freight_value") + """ AS freight_value, count(*) AS items_count
 FROM fact_orders WHERE date_id BETWEEN 20170101 AND 20180831 GROUP BY order_id, date_id""")
 REVIEW_CONTEXT_SQL = with_ctes(FACT_ORDERS_CTE, DIM_PRODUCTS_CTE, final="""
 SELECT r.review_id, r.review_score, replace(r.review_comment_message, chr(10), ' ') AS review_comment_message,
