@@ -8,9 +8,10 @@ compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.exprs import whole_days
+from marketlens.functions.exprs import micro_units, whole_days
 from marketlens.operators import finance as FI
 from marketlens.operators import profiling as P
 from marketlens.operators.attribution import ORGANIC
@@ -350,3 +351,122 @@ p AS (SELECT c.customer_unique_id, min(o.ts) AS first, count(*) AS orders FROM o
 SELECT CAST(year(first) * 100 + month(first) AS INTEGER) AS cohort_month, count(*) AS customers,
   count(*) FILTER (WHERE orders >= 2) AS repeat_customers, count(*) FILTER (WHERE orders >= 2) / count(*) AS repeat_share
 FROM p GROUP BY 1"""
+
+
+def seller_sla_trend(spark: SparkSession, root: str, months: int = 3) -> DataFrame:
+    """Per seller and purchase month: delivered orders, late orders, the late share and its trailing trend.
+
+    An order counts once per seller however many of its lines that seller shipped; it is late
+    under the same rule as the seller scorecard (more than two whole days past the estimate).
+    ``rolling_late_share`` is late over delivered across the current and the ``months - 1``
+    preceding calendar months of that seller, so one bad month stands out against the trend.
+    Each seller's window sees one row per active month, however large the seller.
+    """
+    f = Marketplace(spark, root).fact_orders
+    delivered = F.col("order_status") == "delivered"
+    late = delivered & (
+        whole_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+        > whole_days(F.col("order_purchase_timestamp"), F.col("order_estimated_delivery_date")) + 2)
+    per_order = f.groupBy("seller_id", "order_id").agg(
+        F.min("order_purchase_timestamp").alias("ts"),
+        F.max(delivered.cast("int")).alias("delivered"),
+        F.max(late.cast("int")).alias("late"))
+    monthly = per_order.where(F.col("delivered") == 1).groupBy(
+        "seller_id", (F.year("ts") * 100 + F.month("ts")).alias("month_id"),
+        (F.year("ts") * 12 + F.month("ts")).alias("_m")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.sum("late").cast("long").alias("late_orders"))
+    w = Window.partitionBy("seller_id").orderBy("_m").rangeBetween(-(months - 1), 0)
+    return monthly.select(
+        "seller_id", "month_id", "delivered_orders", "late_orders",
+        (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
+        (F.sum("late_orders").over(w) / F.sum("delivered_orders").over(w)).alias("rolling_late_share"))
+
+
+def payment_installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment type and instalment count: payments, orders, paid value and the mean order value.
+
+    An order's value is the sum of all its payment rows, whatever their type, so the mean
+    shows how basket size moves with the number of instalments. Money is summed as exact
+    millionths. Payment rows are reduced to (order, type, instalments) before the join with
+    the per-order totals, so an order with many payment rows never meets itself row by row.
+    """
+    pay = Marketplace(spark, root).src.order_payments.select(
+        "order_id", "payment_type", "payment_installments", micro_units("payment_value").alias("v"))
+    per_order = pay.groupBy("order_id", "payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("v").alias("v"))
+    totals = pay.groupBy("order_id").agg(F.sum("v").alias("order_v"))
+    j = per_order.join(totals, "order_id", "left")
+    return j.groupBy("payment_type", "payment_installments").agg(
+        F.sum("payments").alias("payments"),
+        F.count("order_id").alias("orders"),
+        (F.sum("v") / F.lit(1e6)).alias("paid_value"),
+        (F.sum("order_v") / F.count("order_v") / F.lit(1e6)).alias("mean_order_value"))
+
+
+def channel_weekday_response(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and ISO weekday (1 = Monday): spend, modelled clicks, attributed orders and their yields.
+
+    Shows whether response per unit of spend follows the weekday pattern assumed by the
+    spend models. Days come from the dense marketing fact; orders are the attributed orders
+    of that weekday, so organic orders appear as their own channel with no spend.
+    """
+    mp = Marketplace(spark, root)
+    spend = mp.marketing.groupBy("channel", _iso_weekday("date_id").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("spend").cast("decimal(28,2)").alias("spend"),
+        F.sum("clicks").cast("long").alias("clicks"))
+    orders = mp.attributed.groupBy(F.col("marketing_channel").alias("channel"),
+                                   _iso_weekday("date_id").alias("weekday")).agg(F.count(F.lit(1)).alias("orders"))
+    j = spend.join(orders, ["channel", "weekday"], "full").select(
+        "channel", "weekday", F.coalesce("days", F.lit(0).cast("long")).alias("days"), "spend", "clicks",
+        F.coalesce("orders", F.lit(0).cast("long")).alias("orders"))
+    return j.withColumns({"clicks_per_spend": _per_spend("clicks"), "orders_per_spend": _per_spend("orders")})
+
+
+def _iso_weekday(c: str):
+    """ISO weekday (1 = Monday … 7 = Sunday) of an integer yyyyMMdd column."""
+    return (F.dayofweek(F.to_date(F.col(c).cast("string"), "yyyyMMdd")) + 5) % 7 + 1
+
+
+def _per_spend(c: str):
+    """``c`` per unit of spend; null where nothing was spent."""
+    return F.when(F.col("spend") > 0, F.col(c).cast("double") / F.col("spend").cast("double"))
+
+
+SELLER_SLA_TREND_SQL = with_ctes(FACT_ORDERS_CTE, final=f"""
+, po AS (
+  SELECT seller_id, order_id, min(order_purchase_timestamp) AS ts,
+    max(CASE WHEN order_status = 'delivered' THEN 1 ELSE 0 END) AS delivered,
+    max(CASE WHEN {_LATE_SQL} THEN 1 ELSE 0 END) AS late
+  FROM fact_orders GROUP BY seller_id, order_id),
+m AS (
+  SELECT seller_id, CAST(year(ts) * 100 + month(ts) AS INTEGER) AS month_id, year(ts) * 12 + month(ts) AS mi,
+    count(*) AS delivered_orders, CAST(sum(late) AS BIGINT) AS late_orders
+  FROM po WHERE delivered = 1 GROUP BY 1, 2, 3)
+SELECT seller_id, month_id, delivered_orders, late_orders, late_orders / delivered_orders AS late_share,
+  sum(late_orders) OVER w / sum(delivered_orders) OVER w AS rolling_late_share
+FROM m WINDOW w AS (PARTITION BY seller_id ORDER BY mi RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)""")
+
+PAYMENT_INSTALLMENT_PROFILE_SQL = """
+WITH p AS (SELECT order_id, payment_type, payment_installments,
+             CAST(round_even(payment_value * 1000000.0, 0) AS BIGINT) AS v FROM order_payments),
+t AS (SELECT order_id, sum(v) AS order_v FROM p GROUP BY order_id),
+g AS (SELECT order_id, payment_type, payment_installments, count(*) AS payments, sum(v) AS v
+      FROM p GROUP BY 1, 2, 3)
+SELECT g.payment_type, g.payment_installments, sum(g.payments) AS payments, count(g.order_id) AS orders,
+  sum(g.v) / 1000000.0 AS paid_value, sum(t.order_v) / count(t.order_v) / 1000000.0 AS mean_order_value
+FROM g LEFT JOIN t ON t.order_id = g.order_id GROUP BY 1, 2"""
+
+CHANNEL_WEEKDAY_RESPONSE_SQL = with_ctes(*FULL_CHAIN[:3], final="""
+, s AS (
+  SELECT channel, isodow(strptime(CAST(date_id AS VARCHAR), '%Y%m%d')) AS weekday, count(*) AS days,
+    CAST(sum(spend) AS DECIMAL(28,2)) AS spend, CAST(sum(clicks) AS BIGINT) AS clicks
+  FROM marketing GROUP BY 1, 2),
+o AS (
+  SELECT marketing_channel AS channel, isodow(strptime(CAST(date_id AS VARCHAR), '%Y%m%d')) AS weekday,
+    count(*) AS orders
+  FROM attributed GROUP BY 1, 2)
+SELECT coalesce(s.channel, o.channel) AS channel, CAST(coalesce(s.weekday, o.weekday) AS INTEGER) AS weekday,
+  coalesce(s.days, 0) AS days, s.spend, s.clicks, coalesce(o.orders, 0) AS orders,
+  CASE WHEN s.spend > 0 THEN CAST(s.clicks AS DOUBLE) / CAST(s.spend AS DOUBLE) END AS clicks_per_spend,
+  CASE WHEN s.spend > 0 THEN CAST(coalesce(o.orders, 0) AS DOUBLE) / CAST(s.spend AS DOUBLE) END AS orders_per_spend
+FROM s FULL JOIN o ON o.channel = s.channel AND o.weekday = s.weekday""")
