@@ -121,35 +121,56 @@ def hybrid_score(score: Column, compound: Column, text: Column) -> Column:
 # Quantile-normal scores ---------------------------------------------------------------
 
 
-def reference_points(df: DataFrame, value: str, levels: list[float], n: int) -> DataFrame:
+def reference_points(df: DataFrame, value: str, levels: list[float], n: int,
+                     values_per_bucket: int = 50000, max_buckets: int = 4096) -> DataFrame:
     """One row holding the exact quantiles of ``value`` at ``levels``, as ``_pts``.
 
     Linear interpolation between order statistics at position (n − 1) × level, written
     v_lo + frac × (v_hi − v_lo) so that a point inside a run of equal values is exactly
-    that value. Order statistics come from the sorted histogram of distinct values.
+    that value. Order statistics come from the histogram of distinct values, which is
+    never gathered in one place: distinct values are cut into buckets at approximate
+    quantile boundaries, each bucket gets its running counts from a window and its
+    offset from the few bucket totals, and the at most 2 × len(levels) positions needed
+    are looked up by an equi-join on the bucket. Only the points themselves (one per
+    level) end up in one row.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    one = hist.agg(F.sort_array(F.collect_list(F.struct("v", "c"))).alias("_h"))
-    ends = F.aggregate(
-        "_h", F.array().cast("array<struct<v:double,e:bigint>>"),
-        lambda acc, x: F.concat(acc, F.array(F.struct(
-            x["v"].cast("double").alias("v"),
-            (F.coalesce(F.try_element_at(acc, F.lit(-1))["e"], F.lit(0).cast("long")) + x["c"]).alias("e")))))
-
-    def stat(arr, i):
-        return F.filter(arr, lambda e: e["e"] > i)[0]["v"]
-
-    lv = F.array(*[F.lit(float(x)) for x in levels])
-    pts = F.transform(lv, lambda p: F.struct((F.lit(float(n - 1)) * p).alias("pos")))
-    pts = F.transform(pts, lambda s: F.struct(
-        F.floor(s["pos"]).alias("lo"), (s["pos"] - F.floor(s["pos"])).alias("frac")))
-    e = F.col("_e")
-
-    def point(s):
-        v_lo = stat(e, s["lo"])
-        return F.when(s["frac"] > 0, v_lo + s["frac"] * (stat(e, s["lo"] + 1) - v_lo)).otherwise(v_lo)
-
-    return one.select(ends.alias("_e")).select(F.transform(pts, point).alias("_pts"))
+    spark = df.sparkSession
+    hist = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    distinct = hist.count()
+    buckets = max(1, min(max_buckets, distinct // values_per_bucket + 1))
+    if buckets > 1:
+        qs = [i / buckets for i in range(1, buckets)]
+        cuts = hist.agg(F.percentile_approx("v", qs, 10 * buckets).alias("q")).first()["q"]
+        splits = [float("-inf")] + sorted(set(float(x) for x in cuts)) + [float("inf")]
+        from pyspark.ml.feature import Bucketizer
+
+        hist = Bucketizer(splits=splits, inputCol="v", outputCol="_bd", handleInvalid="keep").transform(hist) \
+            .select("v", "c", F.col("_bd").cast("int").alias("b"))
+    else:
+        hist = hist.withColumn("b", F.lit(0))
+    totals = hist.groupBy("b").agg(F.sum("c").alias("t"))
+    before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("b", "t", F.coalesce(F.sum("t").over(before), F.lit(0)).cast("long").alias("off"))
+    running = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ends = hist.withColumn("e_in", F.sum("c").over(running)).join(F.broadcast(offsets.select("b", "off")), "b") \
+        .select("b", "v", (F.col("off") + F.col("e_in")).alias("e"), (F.col("off") + F.col("e_in") - F.col("c"))
+                .alias("e0"))
+
+    lv = spark.createDataFrame([(k, float(x)) for k, x in enumerate(levels)], "k int, level double")
+    lv = lv.select("k", (F.lit(float(n - 1)) * F.col("level")).alias("pos")).select(
+        "k", F.floor("pos").alias("lo"), (F.col("pos") - F.floor("pos")).alias("frac"))
+    wanted = lv.select(F.col("lo").alias("i")).unionByName(
+        lv.where(F.col("frac") > 0).select((F.col("lo") + 1).alias("i"))).distinct()
+    placed = wanted.join(F.broadcast(offsets), (F.col("i") >= F.col("off")) & (F.col("i") < F.col("off") + F.col("t")))
+    stats = placed.select("b", "i").join(ends, "b").where((F.col("i") >= F.col("e0")) & (F.col("i") < F.col("e"))) \
+        .select("i", "v")
+    lo_v = stats.select(F.col("i").alias("lo"), F.col("v").alias("v_lo"))
+    hi_v = stats.select((F.col("i") - 1).alias("lo"), F.col("v").alias("v_hi"))
+    pts = lv.join(lo_v, "lo", "left").join(hi_v, "lo", "left").select(
+        "k", F.when(F.col("frac") > 0, F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo")))
+        .otherwise(F.col("v_lo")).alias("p"))
+    return pts.agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "p"))), lambda x: x["p"]).alias("_pts"))
 
 
 def quantile_normal(df: DataFrame, value: str, out: str, approx: bool = False, mean: float = 50.0,

@@ -257,3 +257,28 @@ def test_json_export_keeps_null_fields(spark, small):
     with open(path.replace("file://", "").replace("file:", ""), encoding="utf-8") as fh:
         first = fh.readline()
     assert first.startswith("{") and '"marketing_channel"' in first
+
+
+def _brute_points(values, levels):
+    xs = sorted(v for v in values if v is not None)
+    n = len(xs)
+    out = []
+    for level in levels:
+        pos = float(n - 1) * level
+        lo = int(np.floor(pos))
+        frac = pos - np.floor(pos)
+        out.append(xs[lo] + frac * (xs[lo + 1] - xs[lo]) if frac > 0 else xs[lo])
+    return out
+
+
+@pytest.mark.parametrize("per_bucket", [1, 3, 10 ** 9])
+def test_reference_points_match_a_full_sort(spark, per_bucket):
+    # Small invented values with heavy ties, a null, negatives and a lone extreme.
+    rng = np.random.default_rng(7)
+    vals = [float(x) for x in rng.integers(-20, 20, 300)] + [0.5] * 120 + [1e6, None, -3.25]
+    df = spark.createDataFrame([(v,) for v in vals], "h double")
+    n = sum(v is not None for v in vals)
+    m = 97
+    levels = [k / (m - 1) for k in range(m)]
+    got = T.reference_points(df, "h", levels, n, values_per_bucket=per_bucket).first()["_pts"]
+    assert got == _brute_points(vals, levels)
