@@ -153,8 +153,8 @@ def attribute_capacity(orders: DataFrame, pool: DataFrame, org_base: Column | fl
     )
     u = keyed_uniform("_seed", F.lit("click"), "date_id", "channel", "_j")
     gap = -F.log1p(-u) / (F.col("clicks") - F.col("_j") + 1).cast("double")
-    w_cum = Window.partitionBy(*keys, "date_id", "channel").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
-    tokens = tokens.withColumn("_t", F.sum(gap).over(w_cum))
+    tokens = running_sum_in_blocks(tokens.withColumn("_gap", gap), "_gap", [*keys, "date_id", "channel"], "_j",
+                                   "_t").drop("_gap")
     # Rank the day's tokens by time; a log-scale bucket of the time keeps a very large day
     # spread over many tasks (the bucket never decreases as the time grows).
     t_bucket = F.when(F.col("_t") > 0, F.floor(F.log2("_t") * 16)).otherwise(F.lit(-(2 ** 40))).cast("long")
@@ -174,3 +174,28 @@ def attribute_capacity(orders: DataFrame, pool: DataFrame, org_base: Column | fl
         F.lit(0.0).alias("acquisition_cost"), F.lit(False).alias("used_click"),
     )
     return eligible_out.unionByName(organic_out)
+
+
+# Positions per block when a channel-day's running sum of click gaps is split across tasks.
+GAP_BLOCK = 4096
+
+
+def running_sum_in_blocks(df: DataFrame, value: str, group: list[str], pos: str, out: str,
+                          block: int = GAP_BLOCK) -> DataFrame:
+    """Add ``out`` = Σ ``value`` over rows of ``group`` with ``pos`` ≤ this row's, ``pos`` = 1, 2, 3 ….
+
+    A group (one channel on a peak day, say) can hold a large share of all rows, so it is
+    cut into blocks of ``block`` consecutive positions: each block gets its running sum from
+    its own window, and the block totals get their offsets from a window over one row per
+    block. Both sums run in position order, so the result does not depend on partitioning.
+    """
+    blk = "_sum_block"
+    with_b = df.withColumn(blk, F.floor((F.col(pos) - 1) / F.lit(block)).cast("long"))
+    w_in = Window.partitionBy(*group, blk).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    local = with_b.withColumn("_local", F.sum(value).over(w_in))
+    totals = local.groupBy(*group, blk).agg(F.max_by("_local", pos).alias("_block_total"))
+    w_off = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, blk, F.sum("_block_total").over(w_off).alias("_offset"))
+    j = local.join(offsets, [*group, blk])
+    total = F.when(F.col("_offset").isNull(), F.col("_local")).otherwise(F.col("_offset") + F.col("_local"))
+    return j.withColumn(out, total).drop(blk, "_local", "_offset")

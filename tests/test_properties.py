@@ -282,3 +282,23 @@ def test_reference_points_match_a_full_sort(spark, per_bucket):
     levels = [k / (m - 1) for k in range(m)]
     got = T.reference_points(df, "h", levels, n, values_per_bucket=per_bucket).first()["_pts"]
     assert got == _brute_points(vals, levels)
+
+
+@pytest.mark.parametrize("block", [1, 3, 4096])
+def test_block_running_sum_matches_a_sequential_sum(spark, block):
+    rng = np.random.default_rng(11)
+    rows, expected = [], {}
+    for g, size in (("a", 1), ("b", 7), ("c", 40)):
+        gaps = rng.exponential(1.0, size) / np.arange(size, 0, -1)
+        for j, x in enumerate(gaps, start=1):
+            rows.append((g, j, float(x)))
+        for j, c in enumerate(np.cumsum(gaps), start=1):
+            expected[(g, j)] = float(c)
+    df = spark.createDataFrame(rows, "g string, j long, gap double")
+    got = {(r["g"], r["j"]): r["t"] for r in
+           A.running_sum_in_blocks(df, "gap", ["g"], "j", "t", block=block).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, rel=1e-12)
+    if block >= 40:
+        assert got == expected
