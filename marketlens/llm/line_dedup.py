@@ -9,13 +9,13 @@ Lines with equal sets form a class, and only classes are joined:
    shingles in a table of fixed size; shingles that fall on one slot share its rank, which
    changes how many candidates there are but never the result.
 2. The classes that share a prefix shingle are compared in order of their first appearance.
-   Sizes and positions in the prefix bound the overlap that is still possible, a bitmap of
-   each set bounds their difference, and what remains is verified set against set.
+   Sizes and positions in the prefix bound the overlap that is still possible, and a bitmap of
+   each set bounds their difference. What remains is verified set against set.
 3. A class with an earlier match is removed wherever it occurs; other classes stay at their
    first appearance only.
 
-Classes are compared until one earlier match is found, so that a group of many similar lines
-costs each of them one link.
+A class is first verified against its earliest candidate, and only if that fails against all
+others, so that each line of a large group of similar ones costs one link.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def prefix_size(size: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def shared_prefixes(texts: DataFrame, ranks, words: int, similarity: float) -> DataFrame:
-    """``shingle`` and ``set_hash`` of the prefix shingles that two or more classes hold."""
+    """Prefix shingles that two or more classes hold: ``shingle``, ``set_hash`` and its position ``at`` in the set."""
 
     def prefixes(batches):
         seen = np.zeros(_SEEN, np.int64)  # classes this task has sent; copies of a line are sent again only if evicted
@@ -122,12 +122,12 @@ def shared_prefixes(texts: DataFrame, ranks, words: int, similarity: float) -> D
                 step = np.arange(long.sum()) - np.repeat(np.cumsum(long) - long, long)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(s.code[np.repeat(begin, long) + step].view(np.int64)),
-                     pa.array(np.repeat(s.set_hash[fresh], long))], names=["shingle", "set_hash"])
+                     pa.array(np.repeat(s.set_hash[fresh], long)), pa.array(step)], names=["shingle", "set_hash", "at"])
 
     def shared(batches):
         last, sent = None, True  # the last distinct row, and whether it is out already
         for batch in batches:
-            pair = np.stack([batch.column(i).to_numpy() for i in range(2)])
+            pair = np.stack([batch.column(i).to_numpy() for i in range(3)])
             if last is not None:
                 pair = np.concatenate((last, pair), axis=1)
             new = np.ones(pair.shape[1], bool)
@@ -143,30 +143,41 @@ def shared_prefixes(texts: DataFrame, ranks, words: int, similarity: float) -> D
             if pair.shape[1] == 1 and last is not None:
                 out_last = sent
             last, sent = pair[:, -1:], out_last
-            yield pa.RecordBatch.from_arrays([pa.array(pair[0, out]), pa.array(pair[1, out])],
-                                             names=["shingle", "set_hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in pair], names=["shingle", "set_hash", "at"])
 
-    schema = "shingle long, set_hash long"
+    schema = "shingle long, set_hash long, at long"
     return (texts.select("text").mapInArrow(prefixes, schema).repartition("shingle")
             .sortWithinPartitions("shingle", "set_hash").mapInArrow(shared, schema))
 
 
 def line_classes(texts: DataFrame, ranks, wanted, words: int) -> DataFrame:
-    """Every line with words: its text's ``id`` and ``text_key``, its number, its class, and its set if wanted."""
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, text_key long, line int, set_hash long, codes binary"
+    """Every line with words: its text's ``id`` and ``text_key``, its number and its class.
+
+    Lines of wanted classes also have their set, its size and its bitmap, at least once in each task.
+    """
+    schema = (f"id {texts.schema['id'].dataType.simpleString()}, text_key long, line int, set_hash long, codes binary, "
+              "size int, bits0 long, bits1 long, bits2 long, bits3 long")
 
     def run(batches):
+        seen = np.zeros(_SEEN, np.int64)
         for batch in batches:
             for first, data, off in text_slices(batch.column("text")):
                 s = LineSets(data, off, words, ranks.value)
                 row = pa.array(s.row[s.lines] + first)
-                slot = s.set_hash & (len(wanted.value) - 1)
-                codes = [s.code[a:a + n].tobytes() if w else None
-                         for a, n, w in zip(s.first.tolist(), s.size.tolist(), wanted.value[slot].tolist())]
+                slot = s.set_hash & (_SEEN - 1)
+                send = wanted.value[s.set_hash & (len(wanted.value) - 1)] & (seen[slot] != s.set_hash)
+                seen[slot[send]] = s.set_hash[send]
+                sets = [s.code[a:a + n] for a, n in zip(s.first[send].tolist(), s.size[send].tolist())]
+                at = np.full(len(send), -1)
+                at[send] = np.arange(len(sets))
+                at = pa.array(at, mask=~send)
+                bits = np.stack([_bitmap(x) for x in sets], 1).view(np.int64) if sets else np.empty((4, 0), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(row), batch.column("text_key").take(row),
-                     pa.array(s.number[s.lines], pa.int32()), pa.array(s.set_hash), pa.array(codes, pa.binary())],
-                    names=["id", "text_key", "line", "set_hash", "codes"])
+                     pa.array(s.number[s.lines], pa.int32()), pa.array(s.set_hash),
+                     pa.array([x.tobytes() for x in sets], pa.binary()).take(at),
+                     pa.array(s.size[send], pa.int32()).take(at), *[pa.array(b).take(at) for b in bits]],
+                    names=["id", "text_key", "line", "set_hash", "codes", "size", "bits0", "bits1", "bits2", "bits3"])
 
     return texts.mapInArrow(run, schema)
 
@@ -177,23 +188,53 @@ def _bitmap(codes: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(bool)).view(np.uint64)
 
 
-def earlier_match(sets: list[np.ndarray], shingle: int, ranks: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """For each of ``sets``, in order of appearance, the first earlier set that matches it, if any."""
-    size = np.array([len(s) for s in sets])
-    at = np.array([int(np.flatnonzero(s == np.uint64(shingle))[0]) for s in sets])
-    maps = np.stack([_bitmap(s) for s in sets])
-    found = []
-    for i in range(1, len(sets)):
-        both = size[:i] + size[i]
-        need = np.ceil(similarity / (1 + similarity) * both - 1e-9)
-        left = np.minimum(at[:i], at[i]) + np.minimum(size[:i] - at[:i], size[i] - at[i])
-        able = (np.minimum(size[:i], size[i]) >= similarity * np.maximum(size[:i], size[i]) - 1e-9) & (left >= need)
-        able &= np.bitwise_count(maps[:i] ^ maps[i]).sum(1) <= both - 2 * need
-        for j in np.flatnonzero(able).tolist():
-            if len(np.intersect1d(sets[i], sets[j], assume_unique=True)) >= need[j]:
-                found.append((i, j))
-                break
-    return found
+def needed_overlap(total: np.ndarray, similarity: float) -> np.ndarray:
+    """Common elements that two sets of ``total`` elements together need for their similarity."""
+    return np.ceil(similarity / (1 + similarity) * total - 1e-9)
+
+
+def candidates(grouped: DataFrame, keys: list[str], similarity: float) -> DataFrame:
+    """Pairs ``set_hash`` and an earlier ``match`` that pass the filters, from rows in order of appearance.
+
+    Classes marked ``open`` get all of their candidates, others the earliest of each group.
+    """
+
+    def run(batches):
+        for group in sorted_groups(batches, keys):
+            code, size, at, *bits = (group.column(c).to_numpy().astype(np.int64) for c in
+                                     ("set_hash", "size", "at", "bits0", "bits1", "bits2", "bits3"))
+            bits, found = np.stack(bits, 1), []
+            open_ = group.column("open").to_pylist()
+            for i in range(1, len(code)):
+                need = needed_overlap(size[:i] + size[i], similarity)
+                left = np.minimum(at[:i], at[i]) + np.minimum(size[:i] - at[:i], size[i] - at[i])
+                able = (np.minimum(size[:i], size[i]) >= need) & (left >= need)
+                able &= np.bitwise_count(bits[:i] ^ bits[i]).sum(1) <= size[:i] + size[i] - 2 * need
+                js = np.flatnonzero(able)
+                found += [(i, j) for j in js[:None if open_[i] else 1].tolist()]
+            if found:
+                i, j = np.array(found).T
+                yield pa.RecordBatch.from_arrays([pa.array(code[i]), pa.array(code[j])], names=["set_hash", "match"])
+
+    return grouped.mapInArrow(run, "set_hash long, match long").distinct()
+
+
+def verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` with the column ``matches``: whether the two sets are similar enough."""
+
+    def run(batches):
+        for batch in batches:
+            good = []
+            for a, b in zip(batch.column("codes"), batch.column("other")):
+                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                good.append(bool(common >= needed_overlap(len(a) + len(b), similarity)))
+            yield pa.RecordBatch.from_arrays([batch.column("set_hash"), batch.column("match"), pa.array(good, pa.bool_())],
+                                             names=["set_hash", "match", "matches"])
+
+    other = sets.select(F.col("set_hash").alias("match"), F.col("codes").alias("other"))
+    return (pairs.join(sets.select("set_hash", "codes"), "set_hash").join(other, "match")
+            .select("set_hash", "match", "codes", "other").mapInArrow(run, "set_hash long, match long, matches boolean"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -219,33 +260,36 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = scratch.keep(line_classes(texts, ranks, wanted, words))
 
     place = F.struct("id", "text_key", "line")
-    classes = lines.groupBy("set_hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    sets = (lines.where("codes is not null").groupBy("set_hash").agg(F.min(place).alias("first"), F.first("codes").alias("codes")))
+    classes = scratch.keep(lines.groupBy("set_hash").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"),
+        *[F.max(c).alias(c) for c in ("size", "bits0", "bits1", "bits2", "bits3")]))
+    sets = lines.where("codes is not null").select("set_hash", "codes").dropDuplicates(["set_hash"])
     keys = ["shingle", "p", "q"]
-    grouped = (deal_pairs(shared, ["shingle"], "set_hash", GROUP).join(sets, "set_hash")
-               .repartition(*keys).sortWithinPartitions(*keys, "first", "set_hash")
-               .select(*keys, "set_hash", "codes"))
 
-    def compare(batches):
-        for group in sorted_groups(batches, keys):
-            if group.num_rows > 1:
-                codes = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("codes")]
-                shingle = group.column("shingle")[0].as_py() & 0xFFFFFFFFFFFFFFFF
-                if found := earlier_match(codes, shingle, ranks.value, similarity):
-                    i, j = (pa.array(x) for x in zip(*found))
-                    yield pa.RecordBatch.from_arrays([group.column("set_hash").take(i), group.column("set_hash").take(j)],
-                                                     names=["set_hash", "match"])
-
-    matches = scratch.keep(grouped.mapInArrow(compare, "set_hash long, match long"))
+    def grouped(open_: DataFrame) -> DataFrame:
+        rows = deal_pairs(shared, ["shingle"], "set_hash", GROUP).join(classes.where("size is not null"), "set_hash")
+        return (rows.join(open_, "set_hash", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+                .repartition(*keys).sortWithinPartitions(*keys, "first", "set_hash").drop("first", "last"))
+
+    none = spark.createDataFrame([], "set_hash long, open boolean")
+    tried = scratch.keep(verify(candidates(grouped(none), keys, similarity), sets, similarity))
+    matches = tried.where("matches")
+    failed = tried.groupBy("set_hash").agg((~F.bool_or("matches")).alias("open")).where("open")
+    if not failed.isEmpty():
+        again = verify(candidates(grouped(failed), keys, similarity).join(failed, "set_hash", "left_semi"), sets, similarity)
+        matches = matches.union(scratch.keep(again).where("matches"))
+
     origin = classes.select(F.col("set_hash").alias("match"), F.col("first").alias("origin"))
     matches = matches.join(origin, "match").groupBy("set_hash").agg(F.min("origin").alias("origin"))
     repeats = (classes.join(matches, "set_hash", "left").where("origin is not null or first <> last")
                .select("set_hash", "first", "origin"))
-    gone = (lines.drop("codes").join(repeats, "set_hash")
+    gone = (lines.select("id", "text_key", "line", "set_hash").join(repeats, "set_hash")
             .where(F.col("origin").isNotNull() | ~place.eqNullSafe(F.col("first"))))
-    return gone.groupBy("id", "text_key").agg(
+    gone = ScratchTables(spark).keep(gone.groupBy("id", "text_key").agg(
         F.array_sort(F.collect_set("line")).alias("lines"),
-        F.array_sort(F.collect_set(F.coalesce("origin", "first")["id"])).alias("sources"))
+        F.array_sort(F.collect_set(F.coalesce("origin", "first")["id"])).alias("sources")))
+    scratch.drop()
+    return gone
 
 
 @F.pandas_udf(T.StringType())
