@@ -47,5 +47,24 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield _joined(held)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of rows sorted by integer ``keys``, cut so that groups stay whole, and where each group begins."""
+    held: list[pa.RecordBatch] = []
+
+    def starts(rows: pa.RecordBatch) -> np.ndarray:
+        values = np.stack([rows.column(k).to_numpy().astype(np.int64) for k in keys])
+        return np.concatenate(([0], np.flatnonzero((values[:, 1:] != values[:, :-1]).any(0)) + 1))
+
+    for batch in batches:
+        if batch.num_rows:
+            rows = _joined([*held, batch])
+            at = starts(rows)
+            if len(at) > 1:
+                yield rows.slice(0, at[-1]), at[:-1]
+            held = [rows.slice(at[-1])]
+    if held:
+        yield held[0], np.zeros(1, np.int64)
+
+
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.Table.from_batches(parts).combine_chunks().to_batches()[0]

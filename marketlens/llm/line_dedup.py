@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm.columns import text_rows, text_slices
-from marketlens.llm.groups import deal_pairs, sorted_groups
+from marketlens.llm.groups import deal_pairs, whole_groups
 from marketlens.llm.words import mix, shingles, split_words
 from marketlens.session import ScratchTables
 
@@ -200,21 +200,27 @@ def candidates(grouped: DataFrame, keys: list[str], similarity: float) -> DataFr
     """
 
     def run(batches):
-        for group in sorted_groups(batches, keys):
-            code, size, at, *bits = (group.column(c).to_numpy().astype(np.int64) for c in
+        for rows, starts in whole_groups(batches, keys):
+            code, size, at, *bits = (rows.column(c).to_numpy().astype(np.int64) for c in
                                      ("set_hash", "size", "at", "bits0", "bits1", "bits2", "bits3"))
-            bits, found = np.stack(bits, 1), []
-            open_ = group.column("open").to_pylist()
-            for i in range(1, len(code)):
-                need = needed_overlap(size[:i] + size[i], similarity)
-                left = np.minimum(at[:i], at[i]) + np.minimum(size[:i] - at[:i], size[i] - at[i])
-                able = (np.minimum(size[:i], size[i]) >= need) & (left >= need)
-                able &= np.bitwise_count(bits[:i] ^ bits[i]).sum(1) <= size[:i] + size[i] - 2 * need
-                js = np.flatnonzero(able)
-                found += [(i, j) for j in js[:None if open_[i] else 1].tolist()]
-            if found:
-                i, j = np.array(found).T
-                yield pa.RecordBatch.from_arrays([pa.array(code[i]), pa.array(code[j])], names=["set_hash", "match"])
+            bits, open_ = np.stack(bits, 1), rows.column("open").to_numpy(zero_copy_only=False)
+            place = np.arange(len(code)) - np.repeat(starts, np.diff(starts, append=len(code)))
+            found, later = [], np.flatnonzero(place)
+            first = np.full(len(code), -1)
+            for back in range(1, int(place.max()) + 1):  # each row against the one so many places before it
+                later = later[place[later] >= back]
+                other = later - back
+                need = needed_overlap(size[later] + size[other], similarity)
+                left = np.minimum(at[later], at[other]) + np.minimum(size[later] - at[later], size[other] - at[other])
+                able = (np.minimum(size[later], size[other]) >= need) & (left >= need)
+                i, j = later[able], other[able]
+                close = np.bitwise_count(bits[i] ^ bits[j]).sum(1) <= size[i] + size[j] - 2 * need[able]
+                i, j = i[close], j[close]
+                first[i] = j
+                found.append((i[open_[i]], j[open_[i]]))
+            one = np.flatnonzero((first >= 0) & ~open_)
+            i, j = (np.concatenate(x) for x in zip((one, first[one]), *found))
+            yield pa.RecordBatch.from_arrays([pa.array(code[i]), pa.array(code[j])], names=["set_hash", "match"])
 
     return grouped.mapInArrow(run, "set_hash long, match long").distinct()
 
@@ -266,17 +272,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = lines.where("codes is not null").select("set_hash", "codes").dropDuplicates(["set_hash"])
     keys = ["shingle", "p", "q"]
 
-    def grouped(open_: DataFrame) -> DataFrame:
-        rows = deal_pairs(shared, ["shingle"], "set_hash", GROUP).join(classes.where("size is not null"), "set_hash")
+    def grouped(prefixes: DataFrame, open_: DataFrame) -> DataFrame:
+        rows = deal_pairs(prefixes, ["shingle"], "set_hash", GROUP).join(classes.where("size is not null"), "set_hash")
         return (rows.join(open_, "set_hash", "left").withColumn("open", F.coalesce("open", F.lit(False)))
                 .repartition(*keys).sortWithinPartitions(*keys, "first", "set_hash").drop("first", "last"))
 
     none = spark.createDataFrame([], "set_hash long, open boolean")
-    tried = scratch.keep(verify(candidates(grouped(none), keys, similarity), sets, similarity))
+    tried = scratch.keep(verify(candidates(grouped(shared, none), keys, similarity), sets, similarity))
     matches = tried.where("matches")
     failed = tried.groupBy("set_hash").agg((~F.bool_or("matches")).alias("open")).where("open")
     if not failed.isEmpty():
-        again = verify(candidates(grouped(failed), keys, similarity).join(failed, "set_hash", "left_semi"), sets, similarity)
+        theirs = shared.join(shared.join(failed, "set_hash").select("shingle").distinct(), "shingle", "left_semi")
+        again = candidates(grouped(theirs, failed), keys, similarity).join(failed, "set_hash", "left_semi")
+        again = verify(again, sets, similarity)
         matches = matches.union(scratch.keep(again).where("matches"))
 
     origin = classes.select(F.col("set_hash").alias("match"), F.col("first").alias("origin"))
