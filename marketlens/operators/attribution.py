@@ -114,6 +114,10 @@ def attribution_summary(attributed: DataFrame, marketing: DataFrame) -> DataFram
     return clicks.crossJoin(counts)
 
 
+#: Click positions of one day and channel that are made together.
+CLICK_BLOCK = 65536
+
+
 def attribute_capacity(orders: DataFrame, pool: DataFrame, org_base: Column | float,
                        base_burn: Column | float, ad_eff: Column | float, seed: Column | int,
                        keys: list[str] | None = None) -> DataFrame:
@@ -140,16 +144,21 @@ def attribute_capacity(orders: DataFrame, pool: DataFrame, org_base: Column | fl
     o = o.withColumn("_organic", keyed_uniform("_seed", F.lit("organic"), "order_id") < F.col("_org_base"))
     eligible = o.where(~F.col("_organic"))
     ranked = rank_in_group(eligible, [*keys, "date_id"], "order_id", out="_k")
-    k_max = ranked.groupBy(*keys, "date_id").agg(F.max("_k").alias("_kmax"))
+    k_max = eligible.groupBy(*keys, "date_id").agg(F.count("*").alias("_kmax"))
     seeds = o.select(*keys, "_seed").distinct() if keys else None
     p = pool.join(k_max, [*keys, "date_id"])
     if keys:
         p = p.join(seeds, keys)
     else:
         p = p.withColumn("_seed", lit(seed))
-    tokens = p.select(
+    # The table of days is small; dealing out blocks of positions first lets many tasks make them.
+    most = F.least(F.col("clicks"), F.col("_kmax"))
+    blocks = p.where(most > 0).withColumn("_most", most).withColumn(
+        "_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_most"), F.lit(CLICK_BLOCK).cast("long"))))
+    blocks = blocks.repartition(*keys, "date_id", "channel", "_from")
+    tokens = blocks.select(
         *keys, "date_id", "channel", "clicks", "unit_cost", "_seed",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("clicks"), F.col("_kmax")))).alias("_j"),
+        F.explode(F.sequence(F.col("_from"), F.least("_most", F.col("_from") + CLICK_BLOCK - 1))).alias("_j"),
     )
     u = keyed_uniform("_seed", F.lit("click"), "date_id", "channel", "_j")
     gap = -F.log1p(-u) / (F.col("clicks") - F.col("_j") + 1).cast("double")

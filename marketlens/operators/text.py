@@ -75,6 +75,8 @@ def _ship_module_by_value() -> None:
     except (ImportError, AttributeError, ValueError):
         pass
 VADER_ALPHA = 15.0
+#: Lexicon terms that are looked up as a map in each row; Spark searches a map from end to end.
+MAPPED_TERMS = 500
 
 
 # Sentiment --------------------------------------------------------------------
@@ -83,14 +85,20 @@ VADER_ALPHA = 15.0
 def message_compound(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "compound") -> DataFrame:
     """Add the lexicon compound score of ``text_col``: s / sqrt(s² + 15), s the summed valences.
 
-    Valences are summed as exact millionths per distinct message, then joined back to
-    every row with that message; a null, empty or unmatched message scores 0.
+    Valences are summed as exact millionths; a null, empty or unmatched message scores 0. A
+    lexicon of up to ``MAPPED_TERMS`` terms is looked up as a map in each row. A larger one is
+    joined to the distinct messages, and null messages stay out of that join.
     """
+    lexicon = lexicon.where("term is not null").groupBy("term").agg(F.sum("valence").alias("valence"))
+    if lexicon.limit(MAPPED_TERMS + 1).count() <= MAPPED_TERMS:
+        return (df.crossJoin(F.broadcast(lexicon_map(lexicon)))
+                .withColumn(out, compound_from_map(F.coalesce(F.col(text_col), F.lit("")), F.col("_lexicon"))).drop("_lexicon"))
     msgs = df.select(F.col(text_col).alias("_msg")).where(F.col("_msg").isNotNull()).distinct()
     toks = msgs.select("_msg", F.explode(lexicon_tokens("_msg")).alias("term"))
     lex = lexicon.select("term", micro_units("valence").alias("_vu"))
     sums = toks.join(lex, "term").groupBy("_msg").agg((F.sum("_vu") / F.lit(1e6)).alias("_s"))
-    j = df.join(sums, df[text_col] == sums["_msg"], "left")
+    silent = df.where(F.col(text_col).isNull()).withColumns({"_msg": F.lit(None), "_s": F.lit(None)})
+    j = df.where(F.col(text_col).isNotNull()).join(sums, F.col(text_col) == F.col("_msg"), "left").union(silent)
     s = F.coalesce(F.col("_s"), F.lit(0.0))
     return j.withColumn(out, s / F.sqrt(s * s + F.lit(VADER_ALPHA))).drop("_msg", "_s")
 

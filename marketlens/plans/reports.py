@@ -25,6 +25,7 @@ from marketlens.plans.core import (
     _store,
     with_ctes,
 )
+from marketlens.session import ScratchTables
 
 
 def monthly_waste(spark: SparkSession, root: str) -> DataFrame:
@@ -144,11 +145,14 @@ def product_dimension_repair(spark: SparkSession, root: str) -> DataFrame:
     """Repair dim_products, publish it, and publish a one-row report of reclassified products."""
     mp, st = Marketplace(spark, root), _store(spark, root)
     repaired = P.repair_products(mp.dim_products)
-    out = st.write(repaired.select("product_id", "category", "product_weight_g", "product_length_cm",
-                                   "product_height_cm", "product_width_cm", "volume_cm3", "reclassified"),
-                   "dwh", "dim_products_repaired")
-    st.write(out.agg(F.count_if("reclassified").alias("reclassified_products")), "dwh", "product_repair_report")
-    return out.drop("reclassified")
+    scratch = ScratchTables(spark)
+    repaired = scratch.keep(repaired.select("product_id", "category", "product_weight_g", "product_length_cm",
+                                            "product_height_cm", "product_width_cm", "volume_cm3", "reclassified"))
+    out = st.write(repaired.drop("reclassified"), "dwh", "dim_products")
+    st.write(repaired.agg(F.count_if("reclassified").alias("reclassified_products")), "dwh", "product_repair_report")
+    scratch.drop()
+    mp.release()
+    return out
 
 
 def restated_spend_report(spark: SparkSession, root: str) -> DataFrame:

@@ -155,7 +155,12 @@ def nmf_topics(spark: SparkSession, root: str, side: str = "low") -> DataFrame:
         return spark.createDataFrame([], "review_id string, order_id string, product_id string, topic int, "
                                          "topic_weights array<double>")
     keys = [*DOC_KEYS, "clean_text"]
-    return T.explode_multiplicity(model.transform(keys)).select(*DOC_KEYS, "topic", "topic_weights")
+    known = model.transform(keys).select(*[F.col(k).alias(f"_t_{k}") for k in keys], "topic", "topic_weights").distinct()
+    texts = r.docs(side).select(*keys)
+    # A text without a term of the vocabulary belongs to no topic more than another: topic 0, all weights 0.
+    rows = texts.join(known, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys], "left")
+    return rows.select(*DOC_KEYS, F.coalesce("topic", F.lit(0)).alias("topic"),
+                       F.coalesce("topic_weights", F.array(*[F.lit(0.0)] * model.k)).alias("topic_weights"))
 
 
 def label_topics(spark: SparkSession, root: str) -> DataFrame:

@@ -111,14 +111,14 @@ class Store:
         df.write.mode("errorifexists").parquet(f"{self.table_dir(namespace, name)}/part={part}/a={_new_version()}")
         return True
 
-    def read_parts(self, namespace: str, name: str, schema) -> DataFrame:
-        """Union of the first complete attempt of every part (empty when nothing was written)."""
+    def read_parts(self, namespace: str, name: str, schema, prefix: str = "") -> DataFrame:
+        """Union of the first complete attempt of every part whose name starts with ``prefix``."""
         fs, p = self._fs(self.table_dir(namespace, name))
         paths = []
         if fs.exists(p):
             jvm = self.spark.sparkContext._jvm
             for part in sorted(st.getPath().toString() for st in fs.listStatus(p)
-                               if st.isDirectory() and st.getPath().getName().startswith("part=")):
+                               if st.isDirectory() and st.getPath().getName().startswith(f"part={prefix}")):
                 attempts = sorted(a.getPath().toString() for a in fs.listStatus(jvm.org.apache.hadoop.fs.Path(part))
                                   if a.isDirectory())
                 done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{a}/_SUCCESS"))]

@@ -96,11 +96,18 @@ def source_path(root: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table under its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(source_path(root, name))
+    """Read one source table under its declared schema.
+
+    Raises ValueError if the files lack a declared column or hold it in another type, which
+    reading under a schema would turn into nulls.
+    """
+    path = source_path(root, name)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    if wrong := [f.name for f in SCHEMAS[name] if found.get(f.name) != f.dataType]:
+        raise ValueError(f"{path}: declared columns are missing or of another type: {', '.join(wrong)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Sources:

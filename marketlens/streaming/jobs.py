@@ -11,6 +11,7 @@ restatements and late orders may arrive any time after their date.
 
 from __future__ import annotations
 
+import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,25 +210,33 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def run_review_stream(spark: SparkSession, root: str, store: Store, table: str = "scored_reviews",
-                      max_files: int | None = None, checkpoint: str | None = None) -> None:
-    """Score review rows as they arrive; exact repeats (in any batch) are scored once."""
+                      max_files: int | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Score review rows as they arrive; exact repeats (in any batch) are scored once.
+
+    Parts are named by checkpoint and batch. A stream whose checkpoint was lost starts over under a
+    new name, so that its first batches aren't taken for those of the earlier stream.
+    """
     has_parts = store.read_parts("streams", table, SCORED_SCHEMA).inputFiles() != []
     cp = checkpoint or checkpoint_for(store, store.table_dir("streams", table), has_parts)
     lexicon = read_source(spark, root, "sentiment_lexicon")
     distinct_rows = read_source_stream(spark, root, "order_reviews", max_files).dropDuplicates()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        store.write_part(score_reviews(batch, lexicon), "streams", table, f"{batch_id:012d}")
+        store.write_part(score_reviews(batch, lexicon), "streams", table, f"{_stream_id(spark, cp)}-{batch_id:012d}")
 
     q = (distinct_rows.writeStream.option("checkpointLocation", cp).foreachBatch(append)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    return store.read_parts("streams", table, SCORED_SCHEMA, _stream_id(spark, cp))
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was made."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def stream_review_scoring(spark: SparkSession, root: str) -> DataFrame:
-    st = stream_store(spark, root)
-    run_review_stream(spark, root, st)
-    return st.read_parts("streams", "scored_reviews", SCORED_SCHEMA)
+    return run_review_stream(spark, root, stream_store(spark, root))
 
 
 # Result SQL -------------------------------------------------------------------------
