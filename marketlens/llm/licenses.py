@@ -166,9 +166,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     are ignored. The unknown class learns from the first paragraphs of ``UNKNOWN_ROWS`` texts.
     """
     texts = text_rows(docs, id_col, text_col)
-    sample = (texts.where("text is not null").select("text_key", F.substring_index("text", "\n", 1).substr(1, UNKNOWN_CHARS)
-                                                     .alias("text")).orderBy("text_key").limit(UNKNOWN_ROWS))
-    model = docs.sparkSession.sparkContext.broadcast(train([r["text"] for r in sample.collect()]))
+    keys = texts.where("text is not null").select("text_key").distinct().orderBy("text_key").limit(UNKNOWN_ROWS)
+    paragraph = F.substring_index("text", "\n", 1).substr(1, UNKNOWN_CHARS)
+    sample = texts.join(F.broadcast(keys), "text_key").groupBy("text_key").agg(F.min(paragraph).alias("text"))
+    model = docs.sparkSession.sparkContext.broadcast(train([r["text"] for r in sample.orderBy("text_key").collect()]))
     notice = pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64())])
 
     def run(batches):

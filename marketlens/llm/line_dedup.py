@@ -269,7 +269,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = scratch.keep(lines.groupBy("set_hash").agg(
         F.min(place).alias("first"), F.max(place).alias("last"),
         *[F.max(c).alias(c) for c in ("size", "bits0", "bits1", "bits2", "bits3")]))
-    sets = lines.where("codes is not null").select("set_hash", "codes").dropDuplicates(["set_hash"])
+    sets = scratch.keep(lines.where("codes is not null").groupBy("set_hash").agg(F.first("codes").alias("codes")))
     keys = ["shingle", "p", "q"]
 
     def grouped(prefixes: DataFrame, open_: DataFrame) -> DataFrame:
