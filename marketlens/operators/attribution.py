@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import date_id, date_of_id, keyed_bits, keyed_uniform
 from marketlens.operators.ranking import rank_in_group
+from marketlens.session import ScratchTables
 
 ORGANIC = "Direct/Organic"
 
@@ -77,17 +78,21 @@ def daily_quota(orders_per_day: DataFrame, pool: DataFrame) -> DataFrame:
     return j.select("date_id", "n", t6.alias("t6"), "cuts", quota.alias("quota"))
 
 
-def attribute_weighted(fact: DataFrame, marketing: DataFrame, seed: int = 42) -> DataFrame:
+def attribute_weighted(fact: DataFrame, marketing: DataFrame, seed: int = 42,
+                       scratch: ScratchTables | None = None) -> DataFrame:
     """One channel per distinct order, drawn from the day's three-day click pool.
 
     The day's first ``quota`` orders by ascending order_id each draw a channel with
     probability pool / T, independently (with replacement); the rest are Direct/Organic.
-    Ranking is only needed on days where the pool covers some but not all orders.
+    Ranking is only needed on days where the pool covers some but not all orders. With
+    ``scratch``, the table of days is written there and broadcast, so that orders aren't
+    shuffled on their day.
     """
     orders = fact.select("order_id", "date_id").distinct()
     per_day = orders.groupBy("date_id").agg(F.count(F.lit(1)).alias("n"))
     q = daily_quota(per_day, lookback_pool(marketing))
-    o = orders.join(q.select("date_id", "n", "t6", "cuts", "quota"), "date_id")
+    q = q.select("date_id", "n", "t6", "cuts", "quota")
+    o = orders.join(scratch.keep_small(q) if scratch else q, "date_id")
     full = o.where((F.col("quota") == F.col("n")) | (F.col("quota") == 0)).withColumn(
         "rank", F.lit(1).cast("long"))
     partial = rank_in_group(o.where((F.col("quota") > 0) & (F.col("quota") < F.col("n"))),

@@ -16,6 +16,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.text import reference_points
+
 DIMENSIONS = ("product_length_cm", "product_height_cm", "product_width_cm")
 MEASURES = ("product_weight_g", *DIMENSIONS)
 
@@ -82,12 +84,15 @@ def coverage(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def describe(df: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of one column."""
     c = F.col(column)
-    q = F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return df.agg(
-        F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
-        F.min(c).alias("min"), q.alias("_q"), F.max(c).alias("max"),
-    ).select("n", "mean", "stddev", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-             F.col("_q")[2].alias("q75"), "max")
+    row = df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
+                 F.min(c).alias("min"), F.max(c).alias("max"))
+    n = df.where(c.isNotNull()).count()
+    if n:
+        row = row.crossJoin(F.broadcast(reference_points(df, column, [0.25, 0.5, 0.75], n)))
+    else:
+        row = row.withColumn("_pts", F.lit(None).cast("array<double>"))
+    return row.select("n", "mean", "stddev", "min", *[F.col("_pts")[i].alias(q) for i, q in
+                                                      enumerate(("q25", "q50", "q75"))], "max")
 
 
 def histogram(spark, df: DataFrame, column: str, bins: int = 50) -> DataFrame:

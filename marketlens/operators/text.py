@@ -182,14 +182,16 @@ def reference_points(df: DataFrame, value: str, levels: list[float], n: int,
 
 
 def quantile_normal(df: DataFrame, value: str, out: str, approx: bool = False, mean: float = 50.0,
-                    std: float = 15.0, max_points: int = 1000, accuracy: int = 100000) -> DataFrame:
+                    std: float = 15.0, max_points: int = 1000, accuracy: int = 100000,
+                    scratch: ScratchTables | None = None) -> DataFrame:
     """Map ``value`` to ``std`` × Φ⁻¹(q) + ``mean`` clipped to [0, 100], q its empirical quantile.
 
     Reference points are the quantiles of ``value`` at m = min(1000, n) evenly spaced
     levels, exact or (``approx``) from a sketch with rank error 1 / ``accuracy``. A
     value equal to points takes the middle of their levels, the least value 0 and the
     greatest 1; q is clipped to [1e-7, 1 - 1e-7]. The mapping is computed per distinct
-    value against one broadcast row of points and joined back.
+    value against one broadcast row of points and joined back; ``scratch`` lets that table be
+    written and, if it is small, broadcast, so that rows of one common value stay spread.
     """
     v = F.col(value)
     n = df.where(v.isNotNull()).count()
@@ -219,6 +221,8 @@ def quantile_normal(df: DataFrame, value: str, out: str, approx: bool = False, m
     vals = vals.select("_v", F.least(F.greatest(q, F.lit(1e-7)), F.lit(1 - 1e-7)).alias("_q"))
     score = F.least(F.greatest(F.lit(std) * inv_norm_cdf(F.col("_q")) + F.lit(mean), F.lit(0.0)), F.lit(100.0))
     mapping = vals.select("_v", score.alias(out))
+    if scratch:
+        mapping = scratch.keep_small(mapping)
     return df.join(mapping, v == F.col("_v"), "left").drop("_v")
 
 

@@ -61,7 +61,7 @@ def audit_financial_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_grain(spark: SparkSession, root: str) -> DataFrame:
-    return V.audit_grain(Marketplace(spark, root).fact_orders)
+    return V.audit_grain(Marketplace(spark, root).order_lines)
 
 
 def audit_organic_spend(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ class Marketplace:
         self.src = Sources(spark, root)
         self.seed = seed
         self.reuse = reuse
-        self._scratch: ScratchTables | None = None
+        self.scratch = ScratchTables(spark)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` once as a scratch table, cutting its lineage.
@@ -53,19 +53,26 @@ class Marketplace:
         """
         if not self.reuse:
             return df
-        if self._scratch is None:
-            self._scratch = ScratchTables(self.spark)
-        return self._scratch.keep(df)
+        return self.scratch.keep(df)
+
+    def keep_small(self, df: DataFrame) -> DataFrame:
+        """Materialise a table of days or values once and broadcast it if it is small."""
+        return self.scratch.keep_small(df) if self.reuse else df
 
     def release(self) -> None:
         """Remove the scratch tables this object wrote; call once results are published."""
-        if self._scratch is not None:
-            self._scratch.drop()
+        self.scratch.drop()
 
     # warehouse ------------------------------------------------------------
+    @property
+    def order_lines(self) -> DataFrame:
+        """The order fact as a plan, for jobs that read it once: only the columns they need are read."""
+        return W.fact_orders(self.src.shop_orders, self.src.order_items)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self.keep(W.fact_orders(self.src.shop_orders, self.src.order_items))
+        """The order fact, written once for jobs of which several branches read it."""
+        return self.keep(self.order_lines)
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -87,7 +94,8 @@ class Marketplace:
     # attribution ----------------------------------------------------------
     @cached_property
     def attributed(self) -> DataFrame:
-        return self.keep(A.attribute_weighted(self.fact_orders, self.marketing, self.seed))
+        return self.keep(A.attribute_weighted(self.fact_orders, self.marketing, self.seed,
+                                              self.scratch if self.reuse else None))
 
     @cached_property
     def fact_orders_attributed(self) -> DataFrame:
@@ -99,7 +107,7 @@ class Marketplace:
     def economics(self) -> DataFrame:
         """Unrounded item economics."""
         rates = FI.commission_by_hash(self.src.shop_sellers)
-        cac = FI.unit_cac(self.marketing, self.fact_orders_attributed)
+        cac = self.keep_small(FI.unit_cac(self.marketing, self.fact_orders_attributed))
         return self.keep(FI.item_economics(self.fact_orders_attributed, rates, cac))
 
     @cached_property
@@ -132,7 +140,7 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     st.write(mp.dim_date, "dwh", "dim_date")
     st.write(W.fact_payments(mp.src.order_payments), "dwh", "fact_payments")
     st.write(mp.fact_reviews, "dwh", "fact_reviews")
-    out = st.write(mp.fact_orders, "dwh", "fact_orders", sort_within=["date_id"])
+    out = st.write(mp.order_lines, "dwh", "fact_orders", sort_within=["date_id"])
     mp.release()
     return out
 
@@ -186,14 +194,14 @@ def daily_profit_and_loss(spark: SparkSession, root: str) -> DataFrame:
 def seller_subscription_billing(spark: SparkSession, root: str) -> DataFrame:
     """Publish each seller's monthly plan, chosen by trailing three-month GMV."""
     mp = Marketplace(spark, root)
-    subs = FI.seller_subscriptions(FI.seller_rolling_gmv(mp.fact_orders))
+    subs = FI.seller_subscriptions(FI.seller_rolling_gmv(mp.order_lines))
     out = _store(spark, root).write(subs, "dwh", "fact_seller_subscriptions")
     mp.release()
     return out
 
 
 def order_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return W.order_rollup(Marketplace(spark, root).fact_orders)
+    return W.order_rollup(Marketplace(spark, root).order_lines)
 
 
 def dim_products_build(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +214,7 @@ def fact_reviews_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def review_context(spark: SparkSession, root: str) -> DataFrame:
     mp = Marketplace(spark, root)
-    return W.review_context(mp.fact_reviews, mp.fact_orders, mp.dim_products, mp.src.shop_customers)
+    return W.review_context(mp.fact_reviews, mp.order_lines, mp.dim_products, mp.src.shop_customers)
 
 
 def lookback_pool(spark: SparkSession, root: str) -> DataFrame:

@@ -73,7 +73,7 @@ def category_profitability(spark: SparkSession, root: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: orders, sold value, delivered and late orders, and mean review score."""
     mp = Marketplace(spark, root)
-    f = mp.fact_orders
+    f = mp.order_lines
     late = (F.col("order_status") == "delivered") & (
         whole_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
         > whole_days(F.col("order_purchase_timestamp"), F.col("order_estimated_delivery_date")) + 2)
@@ -113,17 +113,18 @@ def column_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_item_price(spark: SparkSession, root: str) -> DataFrame:
-    return P.describe(Marketplace(spark, root).fact_orders, "price")
+    mp = Marketplace(spark, root)
+    return P.describe(mp.keep(mp.order_lines.select("price")), "price")
 
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return P.histogram(spark, Marketplace(spark, root).fact_orders, "price", 50)
+    return P.histogram(spark, Marketplace(spark, root).order_lines, "price", 50)
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate price quantiles per product category, with exact line counts."""
     mp = Marketplace(spark, root)
-    j = mp.fact_orders.select("product_id", "price").join(
+    j = mp.order_lines.select("product_id", "price").join(
         mp.dim_products.select("product_id", "category"), "product_id", "left").withColumn(
         "category", F.coalesce("category", F.lit("Unknown")))
     return P.approx_quantiles(j, "category", "price")
@@ -366,7 +367,7 @@ def seller_sla_trend(spark: SparkSession, root: str, months: int = 3) -> DataFra
     preceding calendar months of that seller, so one bad month stands out against the trend.
     Each seller's window sees one row per active month, however large the seller.
     """
-    f = Marketplace(spark, root).fact_orders
+    f = Marketplace(spark, root).order_lines
     delivered = F.col("order_status") == "delivered"
     late = delivered & (
         whole_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))

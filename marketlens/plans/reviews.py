@@ -32,7 +32,7 @@ class Reviews:
     @cached_property
     def context(self) -> DataFrame:
         mp = self.mp
-        return mp.keep(W.review_context(mp.fact_reviews, mp.fact_orders, mp.dim_products, mp.src.shop_customers))
+        return mp.keep(W.review_context(mp.fact_reviews, mp.order_lines, mp.dim_products, mp.src.shop_customers))
 
     @cached_property
     def sentiment(self) -> DataFrame:
@@ -53,7 +53,8 @@ class Reviews:
         c = T.message_compound(self.context, "review_comment_message", self.mp.src.sentiment_lexicon)
         c = self.mp.keep(c.withColumn("hybrid_score", T.hybrid_score(F.col("review_score"), F.col("compound"),
                                                                       F.col("review_comment_message"))))
-        return T.quantile_normal(c, "hybrid_score", "satisfaction_score", approx=self.approx)
+        return T.quantile_normal(c, "hybrid_score", "satisfaction_score", approx=self.approx,
+                                 scratch=self.mp.scratch)
 
     @cached_property
     def split(self) -> DataFrame:

@@ -104,10 +104,12 @@ def _stage_marketing(spark, root, st) -> int:
 
 def _stage_attribution(spark, root, st) -> int:
     fact, marketing = st.read("dwh", "fact_orders"), st.read("dwh", "fact_marketing_daily")
-    attributed = st.write(A.attribute_weighted(fact, marketing), "dwh", "attributed_orders")
+    scratch = ScratchTables(spark)
+    attributed = st.write(A.attribute_weighted(fact, marketing, scratch=scratch), "dwh", "attributed_orders")
     merged = W.update_from(fact, attributed.select("order_id", "marketing_channel"), "order_id",
                            ["marketing_channel"])
     st.write(merged, "dwh", "fact_orders", sort_within=["date_id"])
+    scratch.drop()
     return attributed.count()
 
 
@@ -116,7 +118,7 @@ def _stage_finance(spark, root, st) -> int:
     fact, marketing = st.read("dwh", "fact_orders"), st.read("dwh", "fact_marketing_daily")
     rates = FI.commission_by_hash(src.shop_sellers)
     scratch = ScratchTables(spark)
-    econ = scratch.keep(FI.item_economics(fact, rates, FI.unit_cac(marketing, fact)))
+    econ = scratch.keep(FI.item_economics(fact, rates, scratch.keep_small(FI.unit_cac(marketing, fact))))
     fin = st.write(FI.round_money(econ).select(*FINANCIALS_COLUMNS), "dwh", "fact_financials",
                    sort_within=["date_id"])
     st.write(FI.daily_pnl(econ, FI.daily_spend(marketing)), "dwh", "fact_daily_pnl")

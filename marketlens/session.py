@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -48,14 +49,16 @@ def build_session(app: str = "marketlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Falls back to a folder beside the session's warehouse when the setting is
-    absent, so local runs still work; on a cluster both are shared storage.
+    Falls back to a folder in the session's warehouse when the setting is absent. On a
+    cluster that only works if the warehouse is shared, so a machine-local one is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if d.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(d)
     return d
 
@@ -79,6 +82,10 @@ def dataset_tag(source_root: str) -> str:
     return f"{base}-{digest}"
 
 
+#: Rows up to which a written table of days, channels or settings is broadcast.
+BROADCAST_ROWS = 200_000
+
+
 class ScratchTables:
     """Intermediate results written as Parquet under the shared checkpoint folder.
 
@@ -99,6 +106,15 @@ class ScratchTables:
         self.paths.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep_small(self, df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+        """``keep`` a table that should be small, and broadcast it in joins if it has at most ``most`` rows.
+
+        A fact joined to it then stays where it is instead of being shuffled on a few hot
+        keys. A larger table is joined as Spark sees fit.
+        """
+        kept = self.keep(df)
+        return F.broadcast(kept) if kept.count() <= most else kept
+
     def drop(self) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

@@ -162,6 +162,9 @@ def stream_channel_spend_daily(spark: SparkSession, root: str) -> DataFrame:
     return out if out is not None else spark.createDataFrame([], CHANNEL_DAILY_SCHEMA)
 
 
+ORDERS_DAILY_SCHEMA = "purchase_date date, orders bigint, delivered bigint, with_delivery_time bigint"
+
+
 def orders_daily_counts(orders: DataFrame) -> DataFrame:
     """Per purchase date: distinct orders, delivered orders and orders with a delivery time."""
     return orders.groupBy(F.to_date(parse_ts("order_purchase_timestamp")).alias("purchase_date")).agg(
@@ -194,6 +197,8 @@ def run_orders_stream(spark: SparkSession, root: str, store: Store, table: str =
 def stream_orders_daily(spark: SparkSession, root: str) -> DataFrame:
     st = stream_store(spark, root)
     run_orders_stream(spark, root, st)
+    if not st.exists("streams", "orders_daily"):  # no orders have arrived yet
+        return spark.createDataFrame([], ORDERS_DAILY_SCHEMA)
     return st.read("streams", "orders_daily")
 
 
