@@ -225,8 +225,11 @@ def candidates(grouped: DataFrame, keys: list[str], similarity: float) -> DataFr
     return grouped.mapInArrow(run, "set_hash long, match long").distinct()
 
 
-def verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``pairs`` with the column ``matches``: whether the two sets are similar enough."""
+def verify(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` with the column ``matches``: whether the two sets are similar enough.
+
+    Most sets in ``lines`` belong to no pair, so these are left out before the others are shuffled.
+    """
 
     def run(batches):
         for batch in batches:
@@ -238,8 +241,11 @@ def verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("set_hash"), batch.column("match"), pa.array(good, pa.bool_())],
                                              names=["set_hash", "match", "matches"])
 
+    paired = pairs.select("set_hash").union(pairs.select("match")).distinct()
+    sets = (lines.where("codes is not null").select("set_hash", "codes").join(paired, "set_hash", "left_semi")
+            .dropDuplicates(["set_hash"]))
     other = sets.select(F.col("set_hash").alias("match"), F.col("codes").alias("other"))
-    return (pairs.join(sets.select("set_hash", "codes"), "set_hash").join(other, "match")
+    return (pairs.join(sets, "set_hash").join(other, "match")
             .select("set_hash", "match", "codes", "other").mapInArrow(run, "set_hash long, match long, matches boolean"))
 
 
@@ -269,7 +275,6 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = scratch.keep(lines.groupBy("set_hash").agg(
         F.min(place).alias("first"), F.max(place).alias("last"),
         *[F.max(c).alias(c) for c in ("size", "bits0", "bits1", "bits2", "bits3")]))
-    sets = lines.where("codes is not null").select("set_hash", "codes").dropDuplicates(["set_hash"])
     keys = ["shingle", "p", "q"]
 
     def grouped(prefixes: DataFrame, open_: DataFrame) -> DataFrame:
@@ -278,13 +283,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .repartition(*keys).sortWithinPartitions(*keys, "first", "set_hash").drop("first", "last"))
 
     none = spark.createDataFrame([], "set_hash long, open boolean")
-    tried = scratch.keep(verify(candidates(grouped(shared, none), keys, similarity), sets, similarity))
+    pairs = scratch.keep(candidates(grouped(shared, none), keys, similarity))
+    tried = scratch.keep(verify(pairs, lines, similarity))
     matches = tried.where("matches")
     failed = tried.groupBy("set_hash").agg((~F.bool_or("matches")).alias("open")).where("open")
     if not failed.isEmpty():
         theirs = shared.join(shared.join(failed, "set_hash").select("shingle").distinct(), "shingle", "left_semi")
         again = candidates(grouped(theirs, failed), keys, similarity).join(failed, "set_hash", "left_semi")
-        again = verify(again, sets, similarity)
+        again = verify(scratch.keep(again), lines, similarity)
         matches = matches.union(scratch.keep(again).where("matches"))
 
     origin = classes.select(F.col("set_hash").alias("match"), F.col("first").alias("origin"))
