@@ -90,3 +90,20 @@ def test_order_stream_without_orders(spark, small, tmp_path):
     counts = jobs.stream_orders_daily(spark, str(tmp_path))
     full = jobs.stream_orders_daily(spark, small)
     assert counts.count() == 0 and counts.dtypes == full.dtypes and full.count() > 0
+
+
+def test_enriched_reviews_and_their_reasons(spark, odd):
+    rows = reviews.review_satisfaction_enrichment(spark, odd)
+    mean = rows.agg(F.avg("satisfaction_score")).first()[0]
+    sides = (rows.where("satisfaction_reason <> 'No Comment / Neutral'")
+             .groupBy("satisfaction_reason").agg(F.min("satisfaction_score"), F.max("satisfaction_score")).collect())
+    assert all(high < mean or low > mean for _, low, high in sides)
+    mix = reviews.review_topic_mix(spark, odd)
+    assert mix.agg(F.sum("rows")).first()[0] == rows.count() > 0
+    assert all(abs(r["s"] - 1) < 1e-9 for r in mix.groupBy("category").agg(F.sum("share").alias("s")).collect())
+
+
+def test_scenario_prices_every_order_once(spark, small):
+    rows = scenario.scenario_financials(spark, small)
+    assert rows.count() == rows.select("order_id").distinct().count() > 0
+    assert rows.count() == scenario.order_economics(spark, small).count()
