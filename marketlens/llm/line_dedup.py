@@ -214,7 +214,7 @@ def candidates(grouped: DataFrame, keys: list[str], similarity: float) -> DataFr
                 left = np.minimum(at[later], at[other]) + np.minimum(size[later] - at[later], size[other] - at[other])
                 able = (np.minimum(size[later], size[other]) >= need) & (left >= need)
                 i, j = later[able], other[able]
-                close = np.bitwise_count(bits[i] ^ bits[j]).sum(1) <= size[i] + size[j] - 2 * need[able]
+                close = np.bitwise_count((bits[i] ^ bits[j]).view(np.uint64)).sum(1) <= size[i] + size[j] - 2 * need[able]
                 i, j = i[close], j[close]
                 first[i] = j
                 found.append((i[open_[i]], j[open_[i]]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from marketlens.llm.line_dedup import remove_repeated_lines
@@ -41,5 +42,21 @@ def test_equals_all_pairs(documents, corpus):
     assert sum(r["removed_lines"] > 0 for r in got) > 30
 
 
+def test_long_lines_with_changed_words(spark):
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(60):
+        words = [f"w{rnd.randrange(5000)}" for _ in range(rnd.randint(50, 200))]
+        for changes in (0, 1, len(words) // 45, len(words) // 30):
+            own = list(words)
+            for at in rnd.sample(range(len(own)), changes):
+                own[at] = f"new{rnd.randrange(5000)}"
+            rows.append((len(rows), " ".join(own)))
+    want = slow([(i, None, t) for i, t in rows])
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: t for (i, _), t in want.items()}
+    assert sum(r["removed_lines"] for r in got) > 100
+
+
 def test_empty_table(documents):
     assert remove_repeated_lines(documents.limit(0)).count() == 0
