@@ -1,14 +1,19 @@
 """Scan paragraphs for licence notices with a trained classifier and confirm them by template.
 
-A logistic regression over sparse word n-grams names the licence family of a paragraph or calls
-it unknown. It is trained on notices made from the templates below and, for the unknown class,
-on paragraphs of the corpus itself; a temperature fitted on notices and paragraphs that training
-didn't see calibrates its probabilities. A family counts only if the paragraph also holds most
-of the n-grams of one of the family's templates.
+A logistic regression over sparse word n-grams names the licence family of a passage or calls
+it unknown. It is trained on notices made from the templates below, alone and amid words of the
+corpus, and, for the unknown class, on paragraphs of the corpus itself; a temperature fitted on
+notices and paragraphs that training didn't see calibrates its probabilities. A family counts
+only if the passage also holds most of the n-grams of one of the family's templates.
+
+A notice may stand anywhere in a long paragraph. So in each paragraph that holds enough of a
+template's n-grams, the windows of about the template's length that hold the most are judged,
+and the paragraph as a whole.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,12 +51,15 @@ FAMILIES = ["unknown", *TEMPLATES]
 #: Paragraphs of the corpus that the unknown class learns from, at most, and their characters.
 UNKNOWN_ROWS, UNKNOWN_CHARS = 2000, 2000
 SLOTS = 1 << 16
-#: Share of a template's n-grams that a paragraph must hold, and the least probability.
+#: Share of a template's n-grams that a passage must hold, and the least probability.
 OVERLAP, SURE = 0.7, 0.5
+#: Lengths of the windows in which a template is sought, in its own lengths.
+WINDOWS = (1, 1.5, 2)
 
 
 def paragraph_grams(data: np.ndarray, offsets: np.ndarray):
-    """Slots of the one- to three-word n-grams of each line, the line of each, and the rows and numbers of lines."""
+    """Slots of the one- to three-word n-grams that begin at each word, or -1, the line of each word, and the rows and
+    numbers of lines."""
     breaks = np.flatnonzero(data == 10)
     start = np.concatenate((offsets[:-1], breaks + 1))
     row = np.concatenate((np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1))
@@ -59,16 +67,39 @@ def paragraph_grams(data: np.ndarray, offsets: np.ndarray):
     start, row = start[order], row[order]
     w = split_words(data, offsets)
     line = np.searchsorted(start, w.start, "right") - 1
-    grams = [shingles(w.hash, line, n) for n in (1, 2, 3)]
-    slot = np.concatenate([code & np.uint64(SLOTS - 1) for _, code in grams]).astype(np.int64)
-    return slot, np.concatenate([line[at] for at, _ in grams]), row, np.arange(len(row)) - np.searchsorted(row, row)
+    slot = np.full((3, len(line)), -1)
+    for n in (1, 2, 3):
+        at, code = shingles(w.hash, line, n)
+        slot[n - 1, at] = (code & np.uint64(SLOTS - 1)).astype(np.int64)
+    return slot, line, row, np.arange(len(row)) - np.searchsorted(row, row)
 
 
 def _grams_of(texts: list[str]) -> list[np.ndarray]:
-    data, ends = "\n".join(texts).replace("\r", " ").encode(), None
+    data = "\n".join(texts).replace("\r", " ").encode()
     slot, line, row, _ = paragraph_grams(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-    order = np.argsort(line, kind="stable")
-    return np.split(slot[order], np.cumsum(np.bincount(line, minlength=len(row)))[:-1])
+    return [own[own >= 0] for own in np.split(slot, np.searchsorted(line, np.arange(1, len(row))), axis=1)]
+
+
+def best_windows(grams: np.ndarray, wanted: np.ndarray, size: int, least: float) -> list[int]:
+    """Where windows of ``size`` words begin that hold at least ``least`` distinct n-grams out of ``wanted``.
+
+    ``grams`` has the features of the n-grams that begin at each word, and ``wanted`` a mark for each
+    feature. Of windows that begin at successive words, only the one with the most is returned.
+    """
+    n, at = np.nonzero((grams >= 0) & wanted[grams])
+    own = grams[n, at]
+    order = np.lexsort((at, own))
+    n, at, own = n[order], at[order], own[order]
+    before = np.full(len(at), -1)  # where the same n-gram began last
+    before[1:] = np.where(own[1:] == own[:-1], at[:-1], -1)
+    words = grams.shape[1]
+    first = np.maximum(before + 1, at + n + 1 - size)  # windows from here to the n-gram itself count it
+    keep = first <= at
+    held = np.cumsum(np.bincount(np.maximum(first[keep], 0), minlength=words + 1)
+                     - np.bincount(at[keep] + 1, minlength=words + 1))[:words - size + 1]
+    good = np.flatnonzero(held >= least)
+    runs = np.split(good, np.flatnonzero(np.diff(good) > 1) + 1) if len(good) else []
+    return [int(r[held[r].argmax()]) for r in runs]
 
 
 @dataclass
@@ -79,6 +110,7 @@ class LicenseModel:
     weights: np.ndarray  # features and a constant, by family
     temperature: float
     templates: list[tuple[int, np.ndarray]]
+    lengths: list[int]  # words of each template
 
     def odds(self, feature: np.ndarray, owner: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Scores by paragraph and family; a paragraph's features share a total of one over all its n-grams."""
@@ -86,24 +118,37 @@ class LicenseModel:
         sums = [np.bincount(owner, w[feature] * share, len(size)) for w in self.weights[:-1].T]
         return np.stack(sums, 1) + self.weights[-1]
 
+    def judge(self, grams: np.ndarray) -> tuple[int, float]:
+        """The likeliest family of a passage, given the feature of each of its n-grams or -1, and its probability."""
+        own = grams[grams >= 0]
+        odds = self.odds(own, np.zeros(len(own), np.int64), np.array([grams.size]))[0] / self.temperature
+        odds = np.exp(odds - odds.max())
+        return int(odds.argmax()), float(odds.max() / odds.sum())
+
     def classify(self, slot: np.ndarray, line: np.ndarray, lines: int):
-        """Lines with a confirmed family: their numbers, families, probabilities and template overlaps."""
-        feature = self.known[slot]
-        hit = feature >= 0
-        odds = self.odds(feature[hit], line[hit], np.bincount(line, minlength=lines)) / self.temperature
-        odds = np.exp(odds - odds.max(1, keepdims=True))
-        odds /= odds.sum(1, keepdims=True)
-        best = odds.argmax(1)
-        found = np.flatnonzero((best > 0) & (odds[np.arange(lines), best] >= SURE))
-        order = np.argsort(line[hit], kind="stable")
-        slots, owner = slot[hit][order], line[hit][order]
-        out = []
-        for i in found.tolist():
-            own = slots[np.searchsorted(owner, i):np.searchsorted(owner, i + 1)]
-            overlap = max(float(np.isin(t, own).mean()) for f, t in self.templates if f == best[i])
-            if overlap >= OVERLAP:
-                out.append((i, FAMILIES[best[i]], float(odds[i, best[i]]), overlap))
-        return out
+        """Confirmed families of each line: its number, the family, and the probability and overlap of its best passage."""
+        feature = np.where(slot >= 0, self.known[slot], -1)
+        wanted = np.zeros((len(self.templates), len(self.weights)), bool)
+        for mark, (_, t) in zip(wanted, self.templates):
+            mark[self.known[t]] = True
+        n, at = np.nonzero(feature >= 0)
+        pair = np.unique(line[at] * len(self.weights) + feature[n, at])
+        owner, held = pair // len(self.weights), pair % len(self.weights)
+        begin = np.searchsorted(line, np.arange(lines + 1))
+        enough = [np.flatnonzero(np.bincount(owner[mark[held]], minlength=lines) >= OVERLAP * mark.sum()) for mark in wanted]
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+        for (family, t), words, mark, found in zip(self.templates, self.lengths, wanted, enough):
+            for i in found.tolist():
+                grams = feature[:, begin[i]:begin[i + 1]]
+                whole = grams.shape[1]
+                for size in sorted({min(whole, int(words * w)) for w in WINDOWS} | {whole}):
+                    for start in best_windows(grams, mark, size, OVERLAP * mark.sum()):
+                        own = np.concatenate([grams[k, start:start + max(0, size - k)] for k in range(3)])
+                        likeliest, probability = self.judge(own)
+                        if likeliest == family and probability >= SURE:
+                            overlap = len(np.unique(own[(own >= 0) & mark[own]])) / len(t)
+                            best[i, family] = max(best.get((i, family), (0.0, 0.0)), (overlap, probability))
+        return [(i, FAMILIES[family], probability, overlap) for (i, family), (overlap, probability) in sorted(best.items())]
 
 
 def train(unknown: list[str], seed: int = 0, steps: int = 400) -> LicenseModel:
@@ -115,18 +160,24 @@ def train(unknown: list[str], seed: int = 0, steps: int = 400) -> LicenseModel:
     features = np.unique(np.concatenate(grams))
     known[features] = np.arange(len(features))
     texts, marks = [], []
-    for family, template in templates:
-        words = template.split(" ")
-        for i in range(24):
-            keep = [w for w in words if i == 0 or rnd.random() > 0.04]
-            around = ["Copyright", "(c)", "2021", "The", "authors."][:rnd.integers(0, 6)] if i % 3 == 2 else []
-            texts.append(" ".join([*around, *keep]))
-            marks.append(family)
-    slots = {tuple(g.tolist()) for g in grams}
     for text, own in zip(unknown, _grams_of([u.replace("\n", " ") for u in unknown]) if unknown else []):
         if not any(np.isin(t, own).mean() >= OVERLAP for t in grams):  # an unlabelled notice teaches nothing here
             texts.append(text.replace("\n", " "))
             marks.append(0)
+    plain = [words for t in texts if len(words := t.split()) > 1]
+    for family, template in templates:
+        words = template.split(" ")
+        for i in range(36):
+            keep = [w for w in words if i == 0 or rnd.random() > 0.04]
+            before, after = ["Copyright", "(c)", "2021", "The", "authors."][:rnd.integers(0, 6)] if i % 3 == 2 else [], []
+            if i % 3 == 1 and plain:  # amid other text, as in a window of up to twice the notice's length
+                other = plain[rnd.integers(len(plain))]
+                at = rnd.integers(len(other))
+                other = other[at:at + rnd.integers(1, len(words) + 1)]
+                cut = rnd.integers(len(other) + 1)
+                before, after = other[:cut], other[cut:]
+            texts.append(" ".join([*before, *keep, *after]))
+            marks.append(family)
     texts += ["", "the license of this work", "rights of all", "free software", "under the terms of this work is"]
     marks += [0] * 5
     rows, marks = _grams_of(texts), np.array(marks)
@@ -135,7 +186,8 @@ def train(unknown: list[str], seed: int = 0, steps: int = 400) -> LicenseModel:
     owner, feature = owner[feature >= 0], feature[feature >= 0]
     share = 1 / size[owner]
     test = rnd.random(len(rows)) < 0.2
-    model = LicenseModel(known, np.zeros((len(features) + 1, len(FAMILIES))), 1.0, [(f, g) for (f, _), g in zip(templates, grams)])
+    model = LicenseModel(known, np.zeros((len(features) + 1, len(FAMILIES))), 1.0, [(f, g) for (f, _), g in zip(templates, grams)],
+                         [len(re.findall(r"[^\W_]+", t)) for _, t in templates])
     weight = np.where(test, 0, 1 / np.bincount(marks, minlength=len(FAMILIES))[marks])
     target, seen = np.eye(len(FAMILIES))[marks], np.full_like(model.weights, 1e-8)
     for _ in range(steps):
@@ -160,8 +212,8 @@ def train(unknown: list[str], seed: int = 0, steps: int = 400) -> LicenseModel:
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document row: ``id``, ``text_key``, ``families`` (sorted) and ``notices``.
 
-    ``notices`` lists each paragraph (line) with a licence notice: its number from 0, ``family``,
-    calibrated ``probability`` and ``overlap`` with the closest template. Null and empty texts and
+    ``notices`` lists each paragraph (line) and each family that it has a notice of: the paragraph's
+    number from 0, ``family``, calibrated ``probability`` and ``overlap`` with the closest template. Null and empty texts and
     those without notices have empty lists; repeated rows each get a result row. Other columns
     are ignored. The unknown class learns from the first paragraphs of ``UNKNOWN_ROWS`` texts.
     """

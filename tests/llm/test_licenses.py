@@ -19,3 +19,21 @@ def test_notices_are_found(spark, documents, corpus):
         assert r["families"] == want
         assert all(0.5 <= n["probability"] <= 1 and n["paragraph"] == plain.count("\n") + 1 for n in r["notices"])
     assert scan_licenses(documents.limit(0)).count() == 0
+
+
+def test_notices_inside_long_paragraphs(spark, corpus):
+    plain = " ".join(next(t for _, t in corpus if t and len(t) > 300).split())
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files, to deal in the Software without restriction, including without limitation the rights to "
+           "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice.")
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+              "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+    cases = [(mit, ["MIT"]), (bsd, ["BSD"]), (apache, ["Apache"]), (f"{apache} {plain} {mit}", ["Apache", "MIT"]), (plain, [])]
+    rows = [(i, t) for i, t in corpus if t] + [(10_000 + i, t) for i, (t, _) in enumerate(cases)] + [
+        (20_000 + i, f"{plain} {t} {plain}") for i, (t, _) in enumerate(cases)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("id >= 10000").collect()
+    assert len(got) == 2 * len(cases)
+    for r in got:
+        assert r["families"] == cases[r["id"] % 10_000][1]
