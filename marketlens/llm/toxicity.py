@@ -15,7 +15,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,19 +32,24 @@ LEAST_TEXTS = 3
 NEUTRAL = 8
 BUCKETS, WIDTH, GRAMS = 1 << 16, 4, (3, 4, 5)
 WORD = re.compile(r"\w+")
-#: Distinct words whose values a task remembers at a time.
-REMEMBERED = 500_000
+#: Distinct words whose values a task remembers at a time, and the longest of them.
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 64
+#: Characters of a word whose n-grams are held at a time; scripts without spaces make very long words.
+WORD_SLICE = 1 << 16
 
 
 def distinct_words(text: str) -> set[str]:
     return set(WORD.findall(text.lower()))
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word and of its character n-grams, with marks at its ends."""
-    marked = f"<{word[:64]}>"
-    grams = {marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1)} | {marked}
-    return [zlib.crc32(g.encode()) % BUCKETS for g in sorted(grams)]
+def subwords(word: str) -> Iterator[list[int]]:
+    """Buckets of a word and of its character n-grams, with marks at its ends, for each slice of the word."""
+    marked = f"<{word}>"
+    for at in range(0, len(marked), WORD_SLICE):
+        grams = {marked[i:i + n] for n in GRAMS for i in range(at, min(at + WORD_SLICE, len(marked) - n + 1))}
+        if not at:
+            grams.add(marked)
+        yield [zlib.crc32(g.encode()) % BUCKETS for g in sorted(grams)]
 
 
 @dataclass
@@ -55,7 +60,11 @@ class ToxicityModel:
     bias: float
 
     def word_value(self, word: str) -> float:
-        return float(self.value[subwords(word)].mean())
+        total, n = 0.0, 0
+        for buckets in subwords(word):
+            total += float(self.value[np.array(buckets, np.int64)].sum())
+            n += len(buckets)
+        return total / n
 
     def scores(self, texts: Iterable[str | None], known: dict[str, float]) -> list[float]:
         """Probability that each text is toxic; ``known`` keeps the values of words between calls."""
@@ -68,7 +77,9 @@ class ToxicityModel:
             for w in words:
                 value = known.get(w)
                 if value is None:
-                    value = known[w] = self.word_value(w)
+                    value = self.word_value(w)
+                    if len(w) <= REMEMBERED_LENGTH:
+                        known[w] = value
                 total += value
             odds = total / (len(words) + NEUTRAL) + self.bias
             out.append(1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))))
@@ -93,10 +104,10 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 32
         words = distinct_words(t)
         own = [known.setdefault(w, len(known)) for w in sorted(words) if texts_of[w] >= LEAST_TEXTS]
         docs.append((np.array(own, np.int64), np.full(len(own), 1 / (len(words) + NEUTRAL))))
-    grams = [subwords(w) for w in known]
+    grams = [np.concatenate([np.array(b, np.int64) for b in subwords(w)]) for w in known]
     gram_size = np.array([len(g) for g in grams], np.int64)
     gram_at = np.cumsum(gram_size) - gram_size
-    gram = np.concatenate([np.array(g, np.int64) for g in grams] or [np.empty(0, np.int64)])
+    gram = np.concatenate(grams or [np.empty(0, np.int64)])
     vectors = rnd.normal(0, 0.01, (WIDTH, BUCKETS))
     layer, bias = rnd.normal(0, 0.5, (2, WIDTH)), np.zeros(2)
     seen = [np.full_like(x, 1e-6) for x in (vectors, layer, bias)]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm.toxicity import fit, held_out, toxicity_score
+from marketlens.llm.toxicity import WORD_SLICE, fit, held_out, toxicity_score, train
 
 
 def test_held_out_accuracy(spark):
@@ -35,3 +36,12 @@ def test_held_out_accuracy(spark):
     assert len(judged) > 200 and sum(judged) / len(judged) > 0.95
     none = docs.select(toxicity_score(fit(docs, labels.limit(0)), "text").alias("p"))
     assert none.agg(F.max("p")).first()[0] < 0.01
+
+
+def test_all_of_a_long_word_counts():
+    insult = "worthlessfool"  # made up for the test
+    texts = [f"plain words here {insult if i % 2 else 'friend'}" for i in range(200)]
+    model = train(texts, np.arange(200) % 2)
+    for length in (70, 500, 2 * WORD_SLICE):
+        plain, toxic = model.scores(["z" * length + "friend", "z" * length + insult], {})
+        assert toxic > plain
