@@ -5,8 +5,9 @@ live in any store that Spark reaches and writes are committed like any other tab
 text stands for the bytes up to the next line feed, which keeps every payload byte for byte.
 
 The reader streams: a record becomes rows of a record id, a chunk number and up to ``CHUNK``
-bytes, each with the length and SHA-1 digest of the payload so far. No record is ever whole in
-memory, so payloads may be larger than a task.
+bytes, each with the length and SHA-1 digest of the payload so far. A task holds a chunk and the
+bytes up to the next line feed, so payloads may be larger than a task, but a stretch without line
+feeds, such as a minified page, must fit in its memory.
 """
 
 from __future__ import annotations
@@ -48,7 +49,12 @@ def record_lines(record_id: str, uri: str | None, payload: bytes, original: str
     yield "\r\n".join(["WARC/1.1", *head, "\r"]).encode()
     yield HTTP_HEAD[:-1]
     at = 0
-    while len(payload) - at > chunk and (end := payload.rfind(b"\n", at, at + chunk)) >= 0:
+    while len(payload) - at > chunk:
+        end = payload.rfind(b"\n", at, at + chunk)
+        if end < 0:
+            end = payload.find(b"\n", at + chunk)
+        if end < 0:
+            break
         yield payload[at:end]
         at = end + 1
     yield payload[at:] + b"\r\n\r"
@@ -99,7 +105,7 @@ def record_number(urn) -> Column:
 
 
 class RecordReader:
-    """Turns the lines of an archive into chunk rows, holding one chunk at a time."""
+    """Turns the lines of an archive into chunk rows, holding one line and one chunk at a time."""
 
     def __init__(self, chunk: int, with_data: bool):
         self.chunk, self.with_data = chunk, with_data

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marketlens.llm.warc import read_chunks, read_records, record_number, write_archives
+from marketlens.llm.warc import read_chunks, read_records, record_lines, record_number, write_archives
 
 
 def base32(data):
@@ -46,6 +46,13 @@ def test_round_trip(spark, tmp_path):
     assert raw.startswith(b"WARC/1.1\r\n") and raw.endswith(b"\r\n\r\n")
 
 
+def test_records_are_cut_after_a_long_line_too():
+    payload = b"a\n" + b"x" * 5000 + b"\n" + b"line\n" * 3000
+    rows = list(record_lines("r", None, payload, None, "2024-01-01T00:00:00Z", chunk=700))
+    assert b"\n".join(rows).endswith(b"\r\n\r\n" + payload + b"\r\n\r")
+    assert max(map(len, rows)) == 5000
+
+
 def test_empty_table(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     write_archives(none, os.path.join(tmp_path, "none"))
