@@ -8,11 +8,12 @@ text stays as it is.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.sources.store import Store
 from marketlens.sources.tables import SCHEMAS
@@ -22,15 +23,21 @@ OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UT
            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One file under its declared schema; raises ValueError if its header names other columns."""
-    raw = spark.read.options(**OPTIONS, lineSep="\n").csv(path)
-    if raw.columns[-1].endswith("\r"):  # Spark keeps line breaks inside fields only if it is told the file's own
-        raw = spark.read.options(**OPTIONS, lineSep="\r\n").csv(path)
-    names = [c.removeprefix("﻿") for c in raw.columns]
+def line_break(spark: SparkSession, path: str, schema: StructType) -> str:
+    """The line break that ends a file's header; raises ValueError if the header names other columns."""
+    columns, end = spark.read.options(**OPTIONS, lineSep="\n").csv(path).columns, "\n"
+    if columns[-1].endswith("\r"):
+        columns, end = spark.read.options(**OPTIONS, lineSep="\r\n").csv(path).columns, "\r\n"
+    names = [c.removeprefix("﻿") for c in columns]
     if names != schema.names:
         raise ValueError(f"{path} has the columns {names}, not {schema.names}")
-    raw = raw.toDF(*names)
+    return end
+
+
+def read_csv_files(spark: SparkSession, paths: list[str], schema: StructType, end: str) -> DataFrame:
+    """Files with the declared columns and one kind of line break, which Spark must know to keep others inside fields."""
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    raw = spark.read.options(**OPTIONS, lineSep=end).schema(text).csv(paths)
     return raw.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in schema])
 
 
@@ -43,14 +50,15 @@ def ingest_csv(spark: SparkSession, files: dict[str, list[str]], store: Store) -
     """
     report = []
     for name, paths in files.items():
-        good = []
+        good = defaultdict(list)
         for path in paths:
             try:
-                good.append(read_csv_file(spark, path, SCHEMAS[name]))
+                good[line_break(spark, path, SCHEMAS[name])].append(path)
                 report.append((name, path, "loaded"))
             except Exception as exc:  # one bad file must not stop the others
                 log.warning("%s: %s", path, str(exc).splitlines()[0] if str(exc) else exc)
                 report.append((name, path, "failed"))
         if good:
-            store.write(reduce(DataFrame.union, good), "raw", name)
+            tables = [read_csv_files(spark, own, SCHEMAS[name], end) for end, own in good.items()]
+            store.write(reduce(DataFrame.union, tables), "raw", name)
     return spark.createDataFrame(report, "table_name string, file string, status string")
