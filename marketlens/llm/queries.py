@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, inner_products, licenses, line_dedup, pieces, sharding, simhash, toxicity,
-                            warc)
+from marketlens.llm import (decontamination, divergence, inner_products, licenses, line_dedup, pieces, secrets, sharding, simhash,
+                            toxicity, vector_codes, warc)
 from marketlens.session import checkpoint_root
 
 SHARDS = 24
@@ -84,3 +84,29 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     done = pieces.encode_pieces(table(spark, folder, "documents"))
     same = F.xxhash64(pieces.decode_pieces("tokens")) == F.col("text_key")
     return done.select(F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens", same.alias("round_trip"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the spans of credentials in its text, and a digest of those found by their form."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "random")).cast("binary"), 256).alias("base_sha256"),
+                        joined("secrets").alias("spans"))
+
+
+def vector_part_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four code bytes, its error, and the error summed over its label."""
+    return vector_codes.compress(table(spark, folder, "embeddings")).select(
+        F.col("id").alias("vec_id"), "code", "error", F.col("group_error").alias("label_error"), "codebooks_sha256")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, how far the sources' words differ from one another and from the language as a whole."""
+    return divergence.audit(table(spark, folder, "documents"))
