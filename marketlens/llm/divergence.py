@@ -130,8 +130,8 @@ def price_pair(key, left: pa.Table, right: pa.Table) -> pa.Table:
     def entries(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         if not side.num_rows:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        cells = side.column("words").combine_chunks().flatten()
-        return cells.field("id").to_numpy(), cells.field("n").to_numpy()
+        ids, counts = (side.column(c).combine_chunks().flatten().to_numpy() for c in ("ids", "counts"))
+        return ids, counts
 
     (id_a, n_a), (id_b, n_b) = entries(left), entries(right)
     if len(id_a) <= len(id_b):
@@ -190,9 +190,9 @@ def audit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
     block = F.pmod(F.xxhash64("id"), F.expr(f"1 + kept div {BLOCK}"))
     arrays = (own.join(groups, ["lang", "source"]).groupBy("lang", "source", block.alias("block"))
               .agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("words")))
-    arrays = scratch.keep(arrays)
+    arrays = scratch.keep(arrays.select("lang", "source", "block", F.col("words.id").alias("ids"), F.col("words.n").alias("counts")))
     keys = ["lang", "a", "b", "block"]
-    columns = [*keys, "size_a", "size_b", "words"]
+    columns = [*keys, "size_a", "size_b", "ids", "counts"]
     left, right = (arrays.withColumnRenamed("source", s).join(pairs, ["lang", s]).select(*columns)
                    .toDF(*columns).groupBy(*keys) for s in "ab")  # names anew, since both sides come from one table
     priced = left.cogroup(right).applyInArrow(price_pair, "lang string, a string, b string, ab long, ba long, held long")
