@@ -306,7 +306,6 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return gone
 
 
-@F.pandas_udf(T.StringType())
 def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
     """Each text without the lines of the given numbers; null where there are none to drop."""
 
@@ -317,6 +316,10 @@ def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else cut(t, n) for t, n in zip(text, lines)], dtype=object)
 
 
+#: Declared as nondeterministic so that a filter on the result doesn't run it a second time.
+_cut = F.pandas_udf(_without, T.StringType()).asNondeterministic()
+
+
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                           similarity: float = 0.8) -> DataFrame:
     """``docs`` with its repeated lines cut from ``text_col``, and two more columns.
@@ -332,7 +335,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.when(F.col("_gone_lines").isNotNull(), docs[text_col])
     joined = docs.join(gone, docs[id_col].eqNullSafe(gone["_gone_id"])
                        & (F.xxhash64(docs[text_col]) == gone["_gone_key"]), "left")
-    return joined.select(*[F.coalesce(_without(text, "_gone_lines"), docs[text_col]).alias(c) if c == text_col
+    return joined.select(*[F.coalesce(_cut(text, "_gone_lines"), docs[text_col]).alias(c) if c == text_col
                            else docs[c] for c in docs.columns],
                          F.coalesce(F.size("_gone_lines"), F.lit(0)).alias("removed_lines"),
                          F.coalesce("_gone_sources", F.array().cast(gone.schema["_gone_sources"].dataType))
