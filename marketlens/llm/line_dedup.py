@@ -84,6 +84,26 @@ class LineSets:
         self.set_hash = mix(total + self.size.astype(np.uint64)).view(np.int64)
 
 
+def bit_table(classes: DataFrame, most: int = 1 << 27) -> np.ndarray:
+    """A table of bits that is set for every ``set_hash`` of ``classes``, with 16 bits a row but no more than ``most``.
+
+    Other classes are set too, the more often the fuller the table is, so it only saves work.
+    """
+    bits = min(most, max(1 << 12, 1 << (16 * classes.count()).bit_length()))
+    slot = F.col("set_hash").bitwiseAND(F.lit(bits - 1))
+    rows = (classes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
+    table = np.zeros(bits >> 6, np.int64)
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return table
+
+
+def in_table(table: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Which classes (hashes of sets) have their bit set."""
+    slot = classes & (64 * len(table) - 1)
+    return (table[slot >> 6] >> (slot & 63)) & 1 == 1
+
+
 def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
     """How common the shingles on each slot are, over all texts, on a logarithmic scale of 0 to 255."""
 
@@ -165,7 +185,7 @@ def line_classes(texts: DataFrame, ranks, wanted, words: int) -> DataFrame:
                 s = LineSets(data, off, words, ranks.value)
                 row = pa.array(s.row[s.lines] + first)
                 slot = s.set_hash & (_SEEN - 1)
-                send = wanted.value[s.set_hash & (len(wanted.value) - 1)] & (seen[slot] != s.set_hash)
+                send = in_table(wanted.value, s.set_hash) & (seen[slot] != s.set_hash)
                 seen[slot[send]] = s.set_hash[send]
                 sets = [s.code[a:a + n] for a, n in zip(s.first[send].tolist(), s.size[send].tolist())]
                 at = np.full(len(send), -1)
@@ -230,6 +250,12 @@ def verify(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 
     Most sets in ``lines`` belong to no pair, so these are left out before the others are shuffled.
     """
+    paired = pairs.sparkSession.sparkContext.broadcast(
+        bit_table(pairs.select("set_hash").union(pairs.select(F.col("match").alias("set_hash"))).distinct()))
+
+    def own(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(in_table(paired.value, batch.column("set_hash").to_numpy())))
 
     def run(batches):
         for batch in batches:
@@ -241,8 +267,7 @@ def verify(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("set_hash"), batch.column("match"), pa.array(good, pa.bool_())],
                                              names=["set_hash", "match", "matches"])
 
-    paired = pairs.select("set_hash").union(pairs.select("match")).distinct()
-    sets = (lines.where("codes is not null").select("set_hash", "codes").join(paired, "set_hash", "left_semi")
+    sets = (lines.where("codes is not null").select("set_hash", "codes").mapInArrow(own, "set_hash long, codes binary")
             .dropDuplicates(["set_hash"]))
     other = sets.select(F.col("set_hash").alias("match"), F.col("codes").alias("other"))
     return (pairs.join(sets, "set_hash").join(other, "match")
@@ -250,7 +275,7 @@ def verify(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                   similarity: float = 0.8, wanted_slots: int = 1 << 22) -> DataFrame:
+                   similarity: float = 0.8) -> DataFrame:
     """The lines to remove: ``id``, ``text_key``, ``lines`` (their numbers from 0) and ``sources``.
 
     A line goes if an earlier line (by id, text hash and line number) matches it. ``sources``
@@ -263,12 +288,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ranks = spark.sparkContext.broadcast(shingle_ranks(texts, words))
     shared = scratch.keep(shared_prefixes(texts, ranks, words, similarity))
 
-    slot = F.col("set_hash").bitwiseAND(F.lit(wanted_slots - 1))
-    rows = (shared.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
-    table = np.zeros(wanted_slots >> 6, np.int64)
-    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    wanted = spark.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
+    wanted = spark.sparkContext.broadcast(bit_table(shared))
     lines = scratch.keep(line_classes(texts, ranks, wanted, words))
 
     place = F.struct("id", "text_key", "line")
