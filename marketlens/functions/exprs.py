@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # Date helpers -----------------------------------------------------------------
 
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def parse_ts(col: str | Column) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' text into a timestamp without zone; bad text gives null."""

@@ -160,7 +160,9 @@ def attribute_capacity(orders: DataFrame, pool: DataFrame, org_base: Column | fl
     most = F.least(F.col("clicks"), F.col("_kmax"))
     blocks = p.where(most > 0).withColumn("_most", most).withColumn(
         "_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_most"), F.lit(CLICK_BLOCK).cast("long"))))
-    blocks = blocks.repartition(*keys, "date_id", "channel", "_from")
+    # A given number of partitions stays as it is, where adaptive execution would join them again.
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, *keys, "date_id", "channel", "_from")
     tokens = blocks.select(
         *keys, "date_id", "channel", "clicks", "unit_cost", "_seed",
         F.explode(F.sequence(F.col("_from"), F.least("_most", F.col("_from") + CLICK_BLOCK - 1))).alias("_j"),

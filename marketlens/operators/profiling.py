@@ -16,6 +16,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.ranking import exact_medians
 from marketlens.operators.text import reference_points
 
 DIMENSIONS = ("product_length_cm", "product_height_cm", "product_width_cm")
@@ -131,15 +132,16 @@ def approx_quantiles(df: DataFrame, by: str, column: str, levels=(0.25, 0.5, 0.7
 def impute_median(df: DataFrame, columns=DIMENSIONS, by: str | None = "category") -> DataFrame:
     """Fill nulls with the group median, then with the overall median of the partly filled column.
 
-    Medians are exact (interpolated). The group table has one row per group and is
-    joined back by key; the overall medians are one row.
+    Medians are exact (interpolated), see ``exact_medians``. The group table has one row per group
+    and is joined back by key; the overall medians are one row.
     """
+    columns = list(columns)
     out = df
     if by is not None:
-        med = df.groupBy(by).agg(*[F.median(c).alias(f"_m_{c}") for c in columns])
+        med = exact_medians(df, columns, by).withColumnsRenamed({c: f"_m_{c}" for c in columns})
         out = out.join(med, by, "left").withColumns(
             {c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in columns}).drop(*[f"_m_{c}" for c in columns])
-    overall = out.agg(*[F.median(c).alias(f"_g_{c}") for c in columns])
+    overall = exact_medians(out, columns).withColumnsRenamed({c: f"_g_{c}" for c in columns})
     out = out.crossJoin(F.broadcast(overall)).withColumns(
         {c: F.coalesce(F.col(c), F.col(f"_g_{c}")) for c in columns}).drop(*[f"_g_{c}" for c in columns])
     return out
@@ -182,7 +184,7 @@ def impute_category(products: DataFrame, seed: int = 42, trees: int = 100, depth
     unknown = F.col("category").isNull() | (F.col("category") == "Unknown")
     if not products.where(unknown).limit(1).collect():
         return products.withColumn("reclassified", F.lit(False))
-    med = products.agg(F.median("product_weight_g").alias("_mw"), F.median("volume_cm3").alias("_mv"))
+    med = exact_medians(products, ["product_weight_g", "volume_cm3"]).toDF("_mw", "_mv")
     p = products.crossJoin(F.broadcast(med)).withColumns({
         "_w": F.coalesce(F.col("product_weight_g"), F.col("_mw"), F.lit(0.0)),
         "_v": F.coalesce(F.col("volume_cm3"), F.col("_mv"), F.lit(0.0)),

@@ -140,7 +140,7 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     st.write(mp.dim_date, "dwh", "dim_date")
     st.write(W.fact_payments(mp.src.order_payments), "dwh", "fact_payments")
     st.write(mp.fact_reviews, "dwh", "fact_reviews")
-    out = st.write(mp.order_lines, "dwh", "fact_orders", sort_within=["date_id"])
+    out = st.write(mp.order_lines, "dwh", "fact_orders", cluster_by="date_id")
     mp.release()
     return out
 

@@ -44,21 +44,38 @@ def read_csv_files(spark: SparkSession, paths: list[str], schema: StructType, en
 def ingest_csv(spark: SparkSession, files: dict[str, list[str]], store: Store) -> DataFrame:
     """Load each source's files into the raw table of its name and report on every file.
 
-    Files that are missing, unreadable or have a wrong header are reported as failed, and the
-    rest of their source is loaded. A source's files replace its table together; a source
-    without a good file keeps the table it had. Returns ``table_name``, ``file``, ``status``.
+    Files that are missing or unreadable, have a wrong header or hold a value that its column
+    can't take are reported as failed, and everything else is loaded. A source's files replace
+    its table together; a source without a good file keeps the table it had. Returns
+    ``table_name``, ``file``, ``status``.
     """
     report = []
+
+    def load(name: str, good: dict[str, list[str]]) -> None:
+        tables = [read_csv_files(spark, own, SCHEMAS[name], end) for end, own in good.items() if own]
+        if tables:
+            store.write(reduce(DataFrame.union, tables), "raw", name)
+
+    def loads(name: str, path: str, end: str) -> bool:
+        try:
+            read_csv_files(spark, [path], SCHEMAS[name], end).write.format("noop").mode("overwrite").save()
+            return True
+        except Exception as exc:
+            log.warning("%s: %s", path, str(exc).splitlines()[0] if str(exc) else exc)
+            return False
+
     for name, paths in files.items():
         good = defaultdict(list)
         for path in paths:
             try:
                 good[line_break(spark, path, SCHEMAS[name])].append(path)
-                report.append((name, path, "loaded"))
             except Exception as exc:  # one bad file must not stop the others
                 log.warning("%s: %s", path, str(exc).splitlines()[0] if str(exc) else exc)
-                report.append((name, path, "failed"))
-        if good:
-            tables = [read_csv_files(spark, own, SCHEMAS[name], end) for end, own in good.items()]
-            store.write(reduce(DataFrame.union, tables), "raw", name)
+        try:
+            load(name, good)
+        except Exception:  # look for the files at fault, one by one, and load the others
+            good = {end: [path for path in own if loads(name, path, end)] for end, own in good.items()}
+            load(name, good)
+        loaded = {path for own in good.values() for path in own}
+        report += [(name, path, "loaded" if path in loaded else "failed") for path in paths]
     return spark.createDataFrame(report, "table_name string, file string, status string")

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.session import dataset_tag, warehouse_root
 
@@ -23,6 +26,17 @@ def _new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _cast(df: DataFrame, schema: StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def _arranged(df: DataFrame, sort_within: list[str] | None, cluster_by: str | None) -> DataFrame:
+    if cluster_by:
+        df = df.hint("rebalance", cluster_by)
+    order = sort_within or ([cluster_by] if cluster_by else [])
+    return df.sortWithinPartitions(*order) if order else df
+
+
 class Store:
     """Write and read published tables under one root folder."""
 
@@ -67,18 +81,56 @@ class Store:
         return None
 
     # io ---------------------------------------------------------------------
-    def write(self, df: DataFrame, namespace: str, name: str,
-              sort_within: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    def new_path(self, namespace: str, name: str) -> str:
+        """A folder for a new version of a table or model; nothing is there yet."""
+        return f"{self.table_dir(namespace, name)}/v={_new_version()}"
+
+    def write(self, df: DataFrame, namespace: str, name: str, sort_within: list[str] | None = None,
+              fmt: str = "parquet", cluster_by: str | None = None, schema: StructType | None = None) -> DataFrame:
         """Write ``df`` as the new current version of ``namespace.name`` and read it back.
 
         ``sort_within`` sorts rows inside each output file (not globally) so that Parquet
-        row-group statistics let later date or key filters skip data.
+        row-group statistics let later date or key filters skip data. ``cluster_by`` also brings
+        rows with equal values into the same file, or several where there are too many for one,
+        so that a filter on the column opens few files. ``schema`` names the columns to write and
+        casts them; a value that its type can't hold is an error.
         """
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        path = f"{self.table_dir(namespace, name)}/v={_new_version()}"
-        out.write.mode("errorifexists").format(fmt).save(path)
+        df = df if schema is None else _cast(df, schema)
+        path = self.new_path(namespace, name)
+        _arranged(df, sort_within, cluster_by).write.mode("errorifexists").format(fmt).save(path)
         return self.spark.read.schema(df.schema).format(fmt).load(path)
 
+    def append(self, df: DataFrame, namespace: str, name: str, sort_within: list[str] | None = None,
+               cluster_by: str | None = None) -> DataFrame:
+        """Add rows to the current version of a table, cast to its columns, and read the whole back.
+
+        A table that was never written is made from ``df``.
+        """
+        path = self.current_path(namespace, name)
+        if path is None:
+            return self.write(df, namespace, name, sort_within, cluster_by=cluster_by)
+        schema = self.spark.read.parquet(path).schema
+        _arranged(_cast(df, schema), sort_within, cluster_by).write.mode("append").parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def replace_folder(self, path: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a new folder and put it in the place of ``path``.
+
+        For exports that others read without this class: they find the last complete run only.
+        The earlier folder isn't removed but set aside under a name that starts with ``_old``.
+        """
+        parent, name = path.rsplit("/", 1)
+        version = _new_version()
+        fresh = f"{parent}/_new-{name}-{version}"
+        write(fresh)
+        fs, target = self._fs(path)
+        moves = [(fresh, path)]
+        if fs.exists(target):
+            moves.insert(0, (path, f"{parent}/_old-{name}-{version}"))
+        for source, to in moves:
+            if not fs.rename(self._fs(source)[1], self._fs(to)[1]):
+                raise OSError(f"can't move {source} to {to}")
+
     def read(self, namespace: str, name: str) -> DataFrame:
         path = self.current_path(namespace, name)
         if path is None:

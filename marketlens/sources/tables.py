@@ -9,6 +9,8 @@ query down to the scan.
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -95,18 +97,32 @@ def source_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def check_files(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Raise ValueError if any file lacks a declared column or holds it in another type.
+
+    Reading under a schema would turn such a column into nulls. Only file footers are read.
+    """
+
+    def wrong(file: str) -> list[str]:
+        found = {f.name: f.dataType for f in spark.read.parquet(file).schema}
+        return [f.name for f in schema if found.get(f.name) != f.dataType]
+
+    files = [unquote(f) for f in spark.read.schema(schema).parquet(path).inputFiles()]
+    with ThreadPool(16) as pool:
+        for file, columns in zip(files, pool.imap(wrong, files)):
+            if columns:
+                raise ValueError(f"{file}: declared columns are missing or of another type: {', '.join(columns)}")
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table under its declared schema.
 
-    Raises ValueError if the files lack a declared column or hold it in another type, which
-    reading under a schema would turn into nulls.
+    Raises ValueError if one of its files lacks a declared column or holds it in another type.
     """
     path = source_path(root, name)
     if name not in SCHEMAS:
         return spark.read.parquet(path)
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
-    if wrong := [f.name for f in SCHEMAS[name] if found.get(f.name) != f.dataType]:
-        raise ValueError(f"{path}: declared columns are missing or of another type: {', '.join(wrong)}")
+    check_files(spark, path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
@@ -134,13 +150,15 @@ def read_source_stream(spark: SparkSession, root: str, name: str, max_files: int
 
     A source stored as a single file ``<root>/<name>.parquet`` is streamed from its
     folder with a file-name filter; a source stored as a folder streams every file
-    added to it.
+    added to it. The files that are there when the stream starts are checked as in ``read_source``.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     single = os.path.join(root, f"{name}.parquet")
     if "://" not in root and os.path.isfile(single):
+        check_files(spark, single, SCHEMAS[name])
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     folder = single if os.path.isdir(single) else os.path.join(root, name)
+    check_files(spark, folder, SCHEMAS[name])
     return reader.parquet(folder)

@@ -218,13 +218,16 @@ def run_review_stream(spark: SparkSession, root: str, store: Store, table: str =
                       max_files: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Score review rows as they arrive; exact repeats (in any batch) are scored once.
 
+    The state that tells repeats holds a digest of each row, whatever the length of its texts.
+
     Parts are named by checkpoint and batch. A stream whose checkpoint was lost starts over under a
     new name, so that its first batches aren't taken for those of the earlier stream.
     """
     has_parts = store.read_parts("streams", table, SCORED_SCHEMA).inputFiles() != []
     cp = checkpoint or checkpoint_for(store, store.table_dir("streams", table), has_parts)
     lexicon = read_source(spark, root, "sentiment_lexicon")
-    distinct_rows = read_source_stream(spark, root, "order_reviews", max_files).dropDuplicates()
+    rows = read_source_stream(spark, root, "order_reviews", max_files)
+    distinct_rows = rows.withColumn("_digest", F.md5(F.to_json(F.struct(*rows.columns)))).dropDuplicates(["_digest"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         store.write_part(score_reviews(batch, lexicon), "streams", table, f"{_stream_id(spark, cp)}-{batch_id:012d}")
