@@ -85,11 +85,11 @@ class LineSets:
 
 
 def bit_table(classes: DataFrame, most: int = 1 << 27) -> np.ndarray:
-    """A table of bits that is set for every ``set_hash`` of ``classes``, with 16 bits a row but no more than ``most``.
+    """A table of bits that is set for every ``set_hash`` of ``classes``, with 4 bits a row or more, up to ``most``.
 
     Other classes are set too, the more often the fuller the table is, so it only saves work.
     """
-    bits = min(most, max(1 << 12, 1 << (16 * classes.count()).bit_length()))
+    bits = min(most, max(1 << 12, 1 << (4 * classes.count()).bit_length()))
     slot = F.col("set_hash").bitwiseAND(F.lit(bits - 1))
     rows = (classes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
