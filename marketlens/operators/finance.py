@@ -193,6 +193,25 @@ def seller_subscriptions(rolling: DataFrame) -> DataFrame:
     )
 
 
+def income_statement(economics: DataFrame, marketing: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Monthly revenue from commission, logistics and subscriptions, less operating, penalty and marketing cost.
+
+    Each side is summed by month before they are joined, and nothing is rounded. A month that
+    one side lacks counts 0 there.
+    """
+    month = F.expr("date_id div 100").cast("int").alias("month_id")
+    items = ("commission_revenue", "logistics_margin", "ops_cost", "sla_penalty")
+    earned = economics.groupBy(month).agg(*[F.sum(c).cast("double").alias(c) for c in items])
+    spent = marketing.groupBy(month).agg(F.sum("spend").cast("double").alias("marketing_spend"))
+    billed = subscriptions.groupBy(month).agg(F.sum("subscription_fee").alias("subscription_revenue"),
+                                              F.count("*").alias("billed_sellers"))
+    rows = earned.join(spent, "month_id", "full").join(billed, "month_id", "full").na.fill(0)
+    net = (F.col("commission_revenue") + F.col("logistics_margin") + F.col("subscription_revenue")
+           - F.col("ops_cost") - F.col("sla_penalty") - F.col("marketing_spend"))
+    return rows.select("month_id", "commission_revenue", "logistics_margin", "subscription_revenue", "billed_sellers",
+                       "ops_cost", "sla_penalty", "marketing_spend", net.alias("net_result"))
+
+
 # Scenario costs -----------------------------------------------------------------------
 
 BULKY_FREIGHT_MULTIPLE = 2.5

@@ -18,9 +18,12 @@ from marketlens.operators.attribution import ORGANIC
 from marketlens.plans.core import (
     DIM_PRODUCTS_CTE,
     FACT_ORDERS_CTE,
+    FINANCE_CTE,
     FINANCIALS_CTE,
     FULL_CHAIN,
+    MARKETING_CTE,
     PNL_CTE,
+    SELLER_SUBSCRIPTION_BILLING_SQL,
     Marketplace,
     _store,
     with_ctes,
@@ -37,6 +40,18 @@ def monthly_waste(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("waste_pct", F.try_divide(F.col("marketing_waste"), F.col("total_marketing_spend")) * 100)
 
 
+def monthly_income_statement(spark: SparkSession, root: str) -> DataFrame:
+    """What the marketplace earned each month from all its revenue, seller subscriptions included.
+
+    All marketing spend is charged, so orders needn't be attributed first.
+    """
+    mp = Marketplace(spark, root)
+    lines = mp.order_lines
+    nobody = spark.createDataFrame([], "date_id int, channel string, unit_cac double")
+    economics = FI.item_economics(lines, FI.commission_by_hash(mp.src.shop_sellers), nobody)
+    return FI.income_statement(economics, mp.marketing, FI.seller_subscriptions(FI.seller_rolling_gmv(lines)))
+
+
 def channel_roi_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per month and channel: spend, attributed orders, acquisition cost, commission and contribution."""
     mp = Marketplace(spark, root)
@@ -475,3 +490,20 @@ SELECT coalesce(s.channel, o.channel) AS channel, CAST(coalesce(s.weekday, o.wee
   CASE WHEN s.spend > 0 THEN CAST(s.clicks AS DOUBLE) / CAST(s.spend AS DOUBLE) END AS clicks_per_spend,
   CASE WHEN s.spend > 0 THEN CAST(coalesce(o.orders, 0) AS DOUBLE) / CAST(s.spend AS DOUBLE) END AS orders_per_spend
 FROM s FULL JOIN o ON o.channel = s.channel AND o.weekday = s.weekday""")
+
+MONTHLY_INCOME_STATEMENT_SQL = with_ctes(FACT_ORDERS_CTE, MARKETING_CTE, "fact_orders_attr AS (SELECT * FROM fact_orders)", FINANCE_CTE,
+                                         final=f"""
+, earned AS (
+  SELECT date_id // 100 AS month_id, sum(commission_revenue) AS commission_revenue, sum(logistics_margin) AS logistics_margin,
+    sum(ops_cost) AS ops_cost, sum(sla_penalty) AS sla_penalty FROM econ GROUP BY 1),
+spent AS (SELECT date_id // 100 AS month_id, CAST(sum(spend) AS DOUBLE) AS marketing_spend FROM marketing GROUP BY 1),
+billed AS (
+  SELECT date_id // 100 AS month_id, sum(subscription_fee) AS subscription_revenue, count(*) AS billed_sellers
+  FROM ({SELLER_SUBSCRIPTION_BILLING_SQL}) GROUP BY 1),
+sides AS (
+  SELECT month_id, coalesce(commission_revenue, 0) AS commission_revenue, coalesce(logistics_margin, 0) AS logistics_margin,
+    coalesce(subscription_revenue, 0) AS subscription_revenue, coalesce(billed_sellers, 0) AS billed_sellers,
+    coalesce(ops_cost, 0) AS ops_cost, coalesce(sla_penalty, 0) AS sla_penalty, coalesce(marketing_spend, 0) AS marketing_spend
+  FROM earned FULL JOIN spent USING (month_id) FULL JOIN billed USING (month_id))
+SELECT *, commission_revenue + logistics_margin + subscription_revenue - ops_cost - sla_penalty - marketing_spend AS net_result
+FROM sides""")

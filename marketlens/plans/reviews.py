@@ -60,8 +60,13 @@ class Reviews:
     def split(self) -> DataFrame:
         return self.mp.keep(T.split_by_mean(self.scored_context))
 
+    @cached_property
+    def texts(self) -> DataFrame:
+        """Comments with their side, for topics: these need no sentiment."""
+        return self.mp.keep(T.split_by_mean(self.context).select(*DOC_KEYS, "clean_text", "side"))
+
     def docs(self, side: str) -> DataFrame:
-        return self.split.where(F.col("side") == side)
+        return self.texts.where(F.col("side") == side)
 
     def weights(self, side: str) -> DataFrame:
         return T.tfidf_weights(self.docs(side), DOC_KEYS)
