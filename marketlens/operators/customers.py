@@ -78,3 +78,39 @@ def value_segments(lines: DataFrame, customers: DataFrame, scratch: ScratchTable
         scored = scored.withColumn(name, score(good, score_cuts(people.select(good.alias("good")), "good", scratch)))
     return scored.select("customer_unique_id", "recency_days", "orders", "sold_value", *measures,
                          F.concat(*measures).alias("segment"))
+
+
+def _month_number(day_id: str) -> Column:
+    """Months since year 0 of an integer yyyyMMdd, so that differences count calendar months."""
+    return F.expr(f"{day_id} div 10000 * 12 + {day_id} div 100 % 100 - 1").cast("int")
+
+
+def channel_lifetime_value(economics: DataFrame, orders: DataFrame, customers: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """What the people whom a channel first brought in earn the marketplace, month by month.
+
+    A person belongs for good to the month and channel of the first order. ``contribution`` is
+    what is earned before advertising, and ``net_to_date`` the running sum of what is left after
+    it. Every month up to the latest sale has a row, also those without orders. Lines are summed
+    by order, then by person and month, so a person with very many orders is no burden for one task.
+    """
+    earned = F.col("commission_revenue") + F.col("logistics_margin") - F.col("ops_cost") - F.col("sla_penalty")
+    sums = [F.sum(c).alias(c) for c in ("contribution", "acquisition_cost")]
+    sales = economics.withColumn("contribution", earned).groupBy("order_id", "marketing_channel", "date_id").agg(*sums)
+    placed = orders.select("order_id", "customer_id", parse_ts("order_purchase_timestamp").alias("t"))
+    people = customers.select("customer_id", "customer_unique_id")
+    months = (sales.join(placed, "order_id").join(people, "customer_id")
+              .groupBy("customer_unique_id", _month_number("date_id").alias("month"))
+              .agg(F.min(F.struct("t", "order_id", "marketing_channel", "date_id")).alias("first"), *sums))
+    first = F.min("first").over(Window.partitionBy("customer_unique_id"))
+    months = months.withColumn("first", first).withColumn("start", _month_number("first.date_id"))
+    cohort = ["start", "marketing_channel"]
+    cells = scratch.keep(months.groupBy("start", "first.marketing_channel", (F.col("month") - F.col("start")).alias("age"))
+                         .agg(F.count("*").alias("active_customers"), *sums))
+    latest = cells.agg(F.max(F.col("start") + F.col("age")).alias("latest"))
+    ages = cells.where("age = 0").crossJoin(F.broadcast(latest)).select(
+        *cohort, F.col("active_customers").alias("customers"), F.explode(F.sequence(F.lit(0), F.col("latest") - F.col("start"))).alias("age"))
+    rows = ages.join(cells, [*cohort, "age"], "left").na.fill(0, ["active_customers", "contribution", "acquisition_cost"])
+    so_far = Window.partitionBy(*cohort).orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(F.expr("start div 12 * 100 + start % 12 + 1").cast("int").alias("cohort_month"), "marketing_channel", "age",
+                       "customers", "active_customers", "contribution", "acquisition_cost",
+                       F.sum(F.col("contribution") - F.col("acquisition_cost")).over(so_far).alias("net_to_date"))

@@ -208,6 +208,26 @@ def cpc_clicks(ad_spend: DataFrame, channels: DataFrame, ad_eff: float | Column
     return clicks_from_spend(spend, channels, ad_eff).select("date_id", "channel", "spend", "unit_cost", "clicks")
 
 
+def campaign_clicks(ad_spend: DataFrame, campaigns: DataFrame, profiles: DataFrame,
+                    start: _dt.date = SCENARIO_START, end: _dt.date = SCENARIO_END) -> DataFrame:
+    """What each campaign spends and buys under each profile, on every day that it ran.
+
+    A campaign ran on the dates of its spend reports, restated or not. It spends
+    daily_budget × spend_mult and buys trunc(spend × ad_eff / cpc) clicks at cpc / ad_eff each,
+    worked out in decimals, so that a whole number of clicks isn't lost to binary fractions. One
+    without a budget or a price per click spends nothing.
+    """
+    days = ad_spend.where(F.col("spend_date").between(start, end)).select("campaign_id", "spend_date").distinct()
+    priced = campaigns.where("cpc > 0 and daily_budget is not null").select("campaign_id", "daily_budget", "cpc")
+    budget, price = F.col("daily_budget").cast("decimal(15,6)"), F.col("cpc").cast("decimal(15,6)")
+    spend = budget * F.col("spend_mult").cast("decimal(9,6)")
+    plans = priced.crossJoin(F.broadcast(profiles.select("profile", "spend_mult", "ad_eff"))).select(
+        "profile", "campaign_id", spend.alias("spend"), F.try_divide("cpc", "ad_eff").alias("unit_cost"),
+        (spend * F.col("ad_eff").cast("decimal(9,6)")).alias("_worth"), price.alias("_price"))
+    plans = plans.withColumn("clicks", F.expr("_worth div _price")).drop("_worth", "_price")
+    return days.join(plans, "campaign_id").withColumn("date_id", date_id("spend_date")).drop("spend_date")
+
+
 # Carry-over of bought clicks: share of a day's clicks landing on day +0, +1, +2, in tenths.
 CARRYOVER_TENTHS = (6, 3, 1)
 

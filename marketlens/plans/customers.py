@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers as C
-from marketlens.plans.core import FACT_ORDERS_CTE, Marketplace
+from marketlens.plans.core import FACT_ORDERS_CTE, FULL_CHAIN, Marketplace, with_ctes
 from marketlens.sources.store import Store
 
 
@@ -27,6 +27,15 @@ def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def channel_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the people each channel first brought in, to see whether they pay back their acquisition cost."""
+    mp = Marketplace(spark, root)
+    value = C.channel_lifetime_value(mp.economics, mp.src.shop_orders, mp.src.shop_customers, mp.scratch)
+    out = Store.for_sources(spark, root).write(value, "dwh", "channel_lifetime_value")
+    mp.release()
+    return out
+
+
 CUSTOMER_ADDRESS_HISTORY_SQL = r"""
 WITH placed AS (
   SELECT customer_unique_id, order_id, customer_zip_code_prefix, customer_city, customer_state,
@@ -57,3 +66,25 @@ scored AS (
     CAST(1 + 5 * (rank() OVER (ORDER BY sold_value) - 1) // count(*) OVER () AS INTEGER) AS value_score
   FROM people)
 SELECT *, concat(recency_score, frequency_score, value_score) AS segment FROM scored"""
+
+
+CHANNEL_LIFETIME_VALUE_SQL = with_ctes(*FULL_CHAIN, final="""
+, sold AS (
+  SELECT c.customer_unique_id AS person, e.order_id, e.marketing_channel, try_cast(o.order_purchase_timestamp AS TIMESTAMP) AS t,
+    commission_revenue + logistics_margin - ops_cost - sla_penalty AS contribution, acquisition_cost
+  FROM econ e JOIN shop_orders o USING (order_id) JOIN shop_customers c USING (customer_id)),
+firsts AS (
+  SELECT person, date_trunc('month', t) AS start, marketing_channel AS channel FROM (
+    SELECT *, row_number() OVER (PARTITION BY person ORDER BY t, order_id) AS n FROM sold) WHERE n = 1),
+cohorts AS (SELECT start, channel, count(*) AS customers FROM firsts GROUP BY ALL),
+ages AS (
+  SELECT c.*, CAST(a.age AS INTEGER) AS age FROM cohorts c, range(0, 1000) a(age)
+  WHERE a.age <= date_diff('month', c.start, (SELECT max(t) FROM sold))),
+cells AS (
+  SELECT start, channel, date_diff('month', start, t) AS age, count(DISTINCT person) AS active,
+    sum(contribution) AS contribution, sum(acquisition_cost) AS cost
+  FROM sold JOIN firsts USING (person) GROUP BY ALL)
+SELECT CAST(strftime(start, '%Y%m') AS INTEGER) AS cohort_month, channel AS marketing_channel, age, customers,
+  coalesce(active, 0) AS active_customers, coalesce(contribution, 0) AS contribution, coalesce(cost, 0) AS acquisition_cost,
+  sum(coalesce(contribution, 0) - coalesce(cost, 0)) OVER (PARTITION BY start, channel ORDER BY age) AS net_to_date
+FROM ages LEFT JOIN cells USING (start, channel, age)""")

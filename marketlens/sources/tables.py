@@ -74,6 +74,7 @@ SCHEMAS: dict[str, StructType] = {
         ("channel", S), ("daily_budget", D), ("cpm", D), ("base_ctr", D),
         ("saturation_cap", D), ("decay", D), ("cpc", D),
     ),
+    "ad_campaigns": _schema(("campaign_id", L), ("channel", S), ("daily_budget", D), ("cpc", D)),
     "cost_profiles": _schema(
         ("profile", S), ("seed", I), ("spend_mult", D), ("ad_eff", D), ("base_burn", D),
         ("org_base", D), ("ops_base", D), ("ops_item", D), ("weekend_tax", D),
