@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from marketlens.operators import finance, profiling
+from marketlens.operators import finance, marketing, profiling
 from marketlens.plans import reports, reviews, scenario
 from marketlens.plans.core import Marketplace
 from marketlens.session import ScratchTables
@@ -29,6 +30,27 @@ def test_each_order_has_one_row_of_economics(spark, small):
     assert organic.isEmpty()
 
 
+def test_campaigns_buy_whole_clicks_on_the_days_they_ran(spark):
+    day = [dt.date(2017, 1, 1), dt.date(2017, 1, 2), dt.date(2016, 12, 31)]
+    reports = spark.createDataFrame([(1, day[0]), (1, day[0]), (1, day[1]), (1, day[2]), (2, day[0]), (3, day[0]), (4, day[0])],
+                                    "campaign_id long, spend_date date")
+    campaigns = spark.createDataFrame([(1, 0.7, 0.1), (2, None, 0.1), (3, 1.0, None), (4, 1.0, 0.0), (5, 1.0, 0.1)],
+                                      "campaign_id long, daily_budget double, cpc double")
+    profiles = spark.createDataFrame([("p", 3.0, 1.0), ("q", 1.0, 0.5)], "profile string, spend_mult double, ad_eff double")
+    got = marketing.campaign_clicks(reports, campaigns, profiles).orderBy("profile", "date_id").collect()
+    # 0.7 × 3 / 0.1 is below 21 in binary fractions
+    assert [(r["profile"], r["campaign_id"], r["date_id"], float(r["spend"]), r["clicks"], r["unit_cost"]) for r in got] == [
+        ("p", 1, 20170101, 2.1, 21, 0.1), ("p", 1, 20170102, 2.1, 21, 0.1), ("q", 1, 20170101, 0.7, 3, 0.2), ("q", 1, 20170102, 0.7, 3, 0.2)]
+
+
+def test_every_campaign_has_a_result_under_every_profile(spark, small):
+    rows = scenario.campaign_scenario_profit(spark, small)
+    campaigns, profiles = (read_source(spark, small, t).count() for t in ("ad_campaigns", "cost_profiles"))
+    assert rows.count() == rows.select("profile", "campaign_id").distinct().count() == campaigns * profiles
+    assert rows.where("orders > clicks or acquisition_cost > planned_spend").isEmpty()
+    assert not rows.where("orders > 0 and order_profit <> 0").isEmpty()
+
+
 def test_exported_scenario_reads_back_whole(spark, small, tmp_path):
     manifest = {(r["table_name"], r["folder"]): r["row_count"]
                 for r in scenario.export_scenario_csv(spark, small, export_root=str(tmp_path)).collect()}
