@@ -28,25 +28,41 @@ from marketlens.llm.words import shingles, split_words
 TEMPLATES = {
     "AGPL": ["Licensed under the GNU Affero General Public License, version 3.",
              "This program is free software under the terms of the GNU Affero General Public License."],
-    "Apache": ["Licensed under the Apache License, Version 2.0.",
+    "Apache": ["Licensed under the Apache License, Version 2.0.", "Apache License 2.0",
                "You may not use this file except in compliance with the Apache License."],
-    "BSD": ["Licensed under the BSD 3-Clause License.",
+    "BSD": ["Licensed under the BSD 3-Clause License.", "BSD 2-Clause License", "BSD License",
             "Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
+    "CC-BY": ["Licensed under CC BY 4.0.", "CC BY 4.0", "CC BY 3.0", "CC BY 2.0", "Creative Commons Attribution License",
+              "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0", "CC BY-NC 3.0", "CC BY-NC-SA 4.0",
+                 "Creative Commons Attribution-NonCommercial License",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "CC BY-SA 4.0", "CC BY-SA 3.0",
+                 "Creative Commons Attribution-ShareAlike License",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright to this work."],
+    "EPL": ["Eclipse Public License",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software under the terms of the GNU General Public License."],
+    "ISC": ["ISC License",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted."],
     "LGPL": ["Licensed under the GNU Lesser General Public License, version 3.",
              "This library is free software under the terms of the GNU Lesser General Public License."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
+    "MIT": ["MIT License", "Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL": ["Mozilla Public License 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Proprietary": ["All rights reserved.", "Unauthorized copying of this file is strictly prohibited."],
 }
+#: Identifiers that source files carry after "SPDX-License-Identifier:".
+SPDX = {
+    "AGPL": ["AGPL-3.0"], "Apache": ["Apache-2.0"], "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "CC-BY": ["CC-BY-4.0"], "CC-BY-NC": ["CC-BY-NC-4.0"], "CC-BY-SA": ["CC-BY-SA-4.0"], "CC0": ["CC0-1.0"], "EPL": ["EPL-2.0"],
+    "GPL": ["GPL-2.0", "GPL-3.0"], "ISC": ["ISC"], "LGPL": ["LGPL-2.1", "LGPL-3.0"], "MIT": ["MIT"], "MPL": ["MPL-2.0"],
+}
+#: Names of one word and the words they stand with. One word alone is no template: its hash could be another word's.
+NAMES = {"AGPL": ["AGPLv3"], "GPL": ["GPLv2", "GPLv3"], "LGPL": ["LGPLv2", "LGPLv3"]}
+BESIDE = ("the {}", "under {}", "GNU {}", "license {}", "{} license")
 FAMILIES = ["unknown", *TEMPLATES]
 #: Paragraphs of the corpus that the unknown class learns from, at most, and their characters.
 UNKNOWN_ROWS, UNKNOWN_CHARS = 2000, 2000
@@ -155,6 +171,8 @@ def train(unknown: list[str], seed: int = 0, steps: int = 400) -> LicenseModel:
     """Fit the classifier on variations of the templates and on ``unknown`` paragraphs."""
     rnd = np.random.default_rng(seed)
     templates = [(FAMILIES.index(f), t) for f, ts in TEMPLATES.items() for t in ts]
+    templates += [(FAMILIES.index(f), f"SPDX-License-Identifier: {name}") for f, names in SPDX.items() for name in names]
+    templates += [(FAMILIES.index(f), phrase.format(name)) for f, names in NAMES.items() for name in names for phrase in BESIDE]
     grams = [np.unique(g) for g in _grams_of([t for _, t in templates])]
     known = np.full(SLOTS, -1)
     features = np.unique(np.concatenate(grams))

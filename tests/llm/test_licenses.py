@@ -37,3 +37,20 @@ def test_notices_inside_long_paragraphs(spark, corpus):
     assert len(got) == 2 * len(cases)
     for r in got:
         assert r["families"] == cases[r["id"] % 10_000][1]
+
+
+def test_short_names_and_identifiers(spark, corpus):
+    plain = " ".join(next(t for _, t in corpus if t and len(t) > 300).split())
+    cases = {"SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: Apache-2.0": "Apache", "Released under GPLv3": "GPL",
+             "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL", "SPDX-License-Identifier: LGPL-2.1-only": "LGPL",
+             "SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL", "SPDX-License-Identifier: ISC": "ISC",
+             "BSD 2-Clause License": "BSD", "Text under CC BY 3.0": "CC-BY", "Photos: CC BY-SA 3.0": "CC-BY-SA",
+             "Available under the Creative Commons Attribution-ShareAlike License": "CC-BY-SA",
+             "Made available under the Eclipse Public License": "EPL", "This library uses the MIT License": "MIT",
+             "SPDX-License-Identifier: none of these": None, "She studied at MIT and has a driving license": None}
+    rows = [(i, t) for i, t in corpus if t]
+    rows += [(10_000 + i, t) for i, t in enumerate(cases)] + [(20_000 + i, f"{plain} {t} {plain}") for i, t in enumerate(cases)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("id >= 10000").collect()
+    found = {r["id"]: r["families"] for r in got}
+    want = {first + i: [f] if f else [] for first in (10_000, 20_000) for i, f in enumerate(cases.values())}
+    assert found == want
