@@ -1,4 +1,4 @@
-"""Jobs that learn from history: what advertising brings, and which orders will be late."""
+"""Jobs that learn from history: what advertising brings or could bring, and which orders will be late."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import budgets as B
 from marketlens.operators import delivery_risk as R
 from marketlens.operators import marketing as M
 from marketlens.operators.regression import penalised_effects, standardised
@@ -16,6 +17,19 @@ from marketlens.sources.store import Store
 RISK_SPLIT = dt.date(2018, 5, 1)
 
 
+def marketing_budget_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Publish how each month's advertising money, split differently, would have bought the most clicks.
+
+    Spend and clicks are those of a mean day of the month, kept up.
+    """
+    mp = Marketplace(spark, root)
+    days = mp.marketing.withColumn("month_id", F.expr("date_id div 100").cast("int"))
+    spend = days.groupBy("month_id", "channel").agg((F.sum("spend").cast("double") / F.count("*")).alias("spend"))
+    out = Store.for_sources(spark, root).write(B.best_split(spend, mp.src.channel_params, "month_id"), "dwh", "marketing_budget_plan")
+    mp.release()
+    return out
+
+
 def marketing_mix_model(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, how many orders its carried-over exposure explains, next to those attributed to it.
 
