@@ -1,9 +1,10 @@
-"""Jobs about people: where they lived when they ordered, and how much they are worth."""
+"""Jobs about people: where they lived when they ordered, how much they are worth, and what they buy together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import cross_selling as X
 from marketlens.operators import customers as C
 from marketlens.plans.core import FACT_ORDERS_CTE, FULL_CHAIN, Marketplace, with_ctes
 from marketlens.sources.store import Store
@@ -36,6 +37,15 @@ def channel_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def cross_sell_products(spark: SparkSession, root: str) -> DataFrame:
+    """Publish for each product the ten that its buyers most often bought too, in the same order or another."""
+    mp = Marketplace(spark, root)
+    suggestions = X.also_bought(X.purchases(mp.order_lines, mp.src.shop_customers), mp.scratch)
+    out = Store.for_sources(spark, root).write(suggestions, "dwh", "cross_sell_products")
+    mp.release()
+    return out
+
+
 CUSTOMER_ADDRESS_HISTORY_SQL = r"""
 WITH placed AS (
   SELECT customer_unique_id, order_id, customer_zip_code_prefix, customer_city, customer_state,
@@ -88,3 +98,17 @@ SELECT CAST(strftime(start, '%Y%m') AS INTEGER) AS cohort_month, channel AS mark
   coalesce(active, 0) AS active_customers, coalesce(contribution, 0) AS contribution, coalesce(cost, 0) AS acquisition_cost,
   sum(coalesce(contribution, 0) - coalesce(cost, 0)) OVER (PARTITION BY start, channel ORDER BY age) AS net_to_date
 FROM ages LEFT JOIN cells USING (start, channel, age)""")
+
+CROSS_SELL_PRODUCTS_SQL = "WITH " + FACT_ORDERS_CTE + """,
+bought AS (SELECT DISTINCT customer_unique_id AS person, product_id FROM fact_orders JOIN shop_customers USING (customer_id)),
+sizes AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY ALL),
+pairs AS (
+  SELECT a.product_id, b.product_id AS suggested_product_id, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.person = b.person AND a.product_id <> b.product_id GROUP BY ALL),
+ranked AS (
+  SELECT p.*, a.buyers, b.buyers AS others,
+    row_number() OVER (PARTITION BY p.product_id ORDER BY shared_buyers DESC, b.buyers, suggested_product_id) AS rank
+  FROM pairs p JOIN sizes a ON a.product_id = p.product_id JOIN sizes b ON b.product_id = suggested_product_id)
+SELECT product_id, rank, suggested_product_id, shared_buyers, shared_buyers / buyers AS buyer_share,
+  shared_buyers / buyers / (others / (SELECT count(DISTINCT person) FROM bought)) AS lift
+FROM ranked WHERE rank <= 10"""

@@ -1,4 +1,4 @@
-"""Jobs that learn from history: what advertising brings or could bring, and which orders will be late."""
+"""Jobs that learn from history: what advertising brings or could bring, which orders will be late, and what sellers will sell."""
 
 from __future__ import annotations
 
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import budgets as B
 from marketlens.operators import delivery_risk as R
+from marketlens.operators import demand as D
 from marketlens.operators import marketing as M
 from marketlens.operators.regression import penalised_effects, standardised
 from marketlens.plans.core import Marketplace
 from marketlens.sources.store import Store
 
 RISK_SPLIT = dt.date(2018, 5, 1)
+#: The Monday on which the first forecast week begins.
+FORECAST_START = dt.date(2018, 8, 20)
+FORECAST_WEEKS = 8
 
 
 def marketing_budget_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +73,19 @@ def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
     store.write(R.risk_error(out).withColumn("model", F.lit(path if model else None)), "dwh", "late_delivery_risk_error")
     mp.release()
     return out
+
+
+def seller_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the item lines that each seller should expect to sell in each of the weeks from ``FORECAST_START`` on.
+
+    Sellers stock up and carriers are booked by it. Only earlier sales set the forecast.
+    ``dwh.seller_demand_forecast_error`` compares its error with that of repeating the last known week.
+    """
+    mp, store = Marketplace(spark, root), Store.for_sources(spark, root)
+    weekly = mp.keep(D.weekly_sales(mp.order_lines, FORECAST_START))
+    history = mp.keep(D.sales_history(weekly, FORECAST_WEEKS))
+    forecast = mp.keep(D.sales_forecast(weekly, history, D.sales_weights(history, FORECAST_WEEKS), FORECAST_START))
+    out = store.write(forecast.drop("last_week"), "dwh", "seller_demand_forecast")
+    store.write(D.forecast_error(forecast), "dwh", "seller_demand_forecast_error")
+    mp.release()
+    return out
