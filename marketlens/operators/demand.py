@@ -1,24 +1,23 @@
-"""Weekly sales forecasts, learned from how earlier weeks followed from those before them.
+"""Weekly sales forecasts: each seller's mean over as many past weeks as lately served best.
 
-Each forecast is a weighted sum of a seller's mean weekly sales over the last week, month, quarter and
-year. All sellers and past weeks together set the weights, by least squares, with a set of weights
-for each number of weeks ahead. So a seller with few sales gets what usually follows from few sales.
+A mean over few weeks follows changes, one over many is steadier. Which is better depends on the
+market, so the number of weeks is chosen by how well each would have forecast recent weeks. A seller
+who hasn't sold for that long is averaged since the first sale.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Weeks over which past sales are averaged.
-SPANS = (1, 4, 13, 52)
-#: Weights that hold without any history: sales stay at the mean of the last quarter.
-USUAL = np.array([0.0, 0.0, 0.0, 1.0, 0.0])
-#: How strongly the weights are drawn towards ``USUAL``, in squared weekly sales.
-PENALTY = 10.0
+#: Numbers of past weeks to choose from.
+SPANS = (1, 2, 4, 8, 13, 26, 52)
+#: Taken where no earlier forecast can be checked.
+USUAL = 13
+#: How many earlier forecasts, a week apart, are checked.
+CHECKED = 13
 
 
 def weekly_sales(lines: DataFrame, start: dt.date) -> DataFrame:
@@ -30,46 +29,37 @@ def weekly_sales(lines: DataFrame, start: dt.date) -> DataFrame:
 def sales_history(weekly: DataFrame, ahead: int) -> DataFrame:
     """One row per seller and week from the first sale to week -1, whose sales are known by then.
 
-    ``past1``, ``past4`` and so on are the lines sold in as many weeks up to this one, ``next1`` to
-    ``next{ahead}`` those of the weeks that follow, null from week 0 on.
+    ``mean1``, ``mean2`` and so on are the mean weekly lines of as many weeks up to this one, ``next``
+    the lines of the following ``ahead`` weeks, fewer at the end.
     """
     past = weekly.where("week < 0")
     weeks = past.groupBy("seller_id").agg(F.min("week").alias("first"))
     weeks = weeks.select("seller_id", F.explode(F.sequence("first", F.lit(-1))).alias("week"))
     rows = weeks.join(past, ["seller_id", "week"], "left").na.fill(0, ["sold"])
     order = Window.partitionBy("seller_id").orderBy("week")
-    return rows.select("seller_id", "week", *[F.sum("sold").over(order.rowsBetween(1 - n, 0)).alias(f"past{n}") for n in SPANS],
-                       *[F.lead("sold", h).over(order).alias(f"next{h}") for h in range(1, ahead + 1)])
+    return rows.select("seller_id", "week", *[F.avg("sold").over(order.rowsBetween(1 - n, 0)).alias(f"mean{n}") for n in SPANS],
+                       F.collect_list("sold").over(order.rowsBetween(1, ahead)).alias("next"))
 
 
-def sales_weights(history: DataFrame, ahead: int) -> np.ndarray:
-    """For each number of weeks ahead, the weight of a constant and of the mean weekly sales over each of ``SPANS``.
+def best_span(history: DataFrame, ahead: int) -> int:
+    """The number of past weeks whose mean had the least squared error in the latest forecasts that can be checked.
 
-    The driver gets one row of sums of products. They are sums of whole numbers, so the weights
-    are the same to the last bit however the rows are spread over tasks.
+    Errors are summed as decimals, so the choice doesn't depend on how rows are spread over tasks.
     """
-    one = F.lit(1).cast("long")
-    known = [one, *[F.col(f"past{n}") for n in SPANS]]
-    following = [F.col(f"next{h}") for h in range(1, ahead + 1)]
-    products = [F.sum((a * b).cast("decimal(20,0)")).alias(f"s{i}_{j}") for i, a in enumerate(known) for j, b in enumerate(known + following)]
-    sums = history.where(f"next{ahead} is not null").agg(*products).first()
-    size = len(known)
-    table = np.array([float(s or 0) for s in sums]).reshape(size, size + ahead) / np.array([1, *SPANS])[:, None]
-    gram, aims = table[:, :size] / np.array([1, *SPANS]), table[:, size:]
-    change = np.linalg.solve(gram + PENALTY * np.eye(size), aims - (gram @ USUAL)[:, None])
-    return (USUAL[:, None] + change).T
+    checked = history.where(F.col("week").between(-ahead - CHECKED, -ahead - 1))
+    errors = checked.select(F.explode("next").alias("sold"), *[f"mean{n}" for n in SPANS]).agg(
+        *[F.sum(((F.col(f"mean{n}") - F.col("sold")) ** 2).cast("decimal(28,6)")) for n in SPANS]).first()
+    return USUAL if errors[0] is None else min(zip(errors, SPANS))[1]
 
 
-def sales_forecast(weekly: DataFrame, history: DataFrame, weights: np.ndarray, start: dt.date) -> DataFrame:
-    """Per seller with a sale before ``start`` and week from then on: the lines expected and sold.
+def sales_forecast(weekly: DataFrame, history: DataFrame, span: int, ahead: int, start: dt.date) -> DataFrame:
+    """Per seller with a sale before ``start`` and each of ``ahead`` weeks from then on: the lines expected and sold.
 
     ``last_week`` holds the lines of the week before ``start``, as a forecast to compare with.
     """
-    means = [F.lit(1.0), *[F.col(f"past{n}") / n for n in SPANS]]
-    expected = [F.struct(F.lit(h).alias("week"), F.greatest(F.lit(0.0), sum((F.lit(float(w)) * x for w, x in zip(row, means)), F.lit(0.0)))
-                         .alias("forecast_lines")) for h, row in enumerate(weights)]
-    rows = history.where("week = -1").select("seller_id", F.col("past1").alias("last_week"), F.explode(F.array(*expected)).alias("x"))
-    rows = rows.select("seller_id", "last_week", "x.*").join(weekly.where("week >= 0"), ["seller_id", "week"], "left")
+    rows = history.where("week = -1").select("seller_id", F.col(f"mean{span}").alias("forecast_lines"), F.col("mean1").alias("last_week"),
+                                             F.explode(F.sequence(F.lit(0), F.lit(ahead - 1))).alias("week"))
+    rows = rows.join(weekly.where("week >= 0"), ["seller_id", "week"], "left")
     return rows.select("seller_id", F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"), "forecast_lines",
                        F.coalesce("sold", F.lit(0)).alias("actual_lines"), "last_week")
 

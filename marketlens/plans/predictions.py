@@ -84,7 +84,7 @@ def seller_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     mp, store = Marketplace(spark, root), Store.for_sources(spark, root)
     weekly = mp.keep(D.weekly_sales(mp.order_lines, FORECAST_START))
     history = mp.keep(D.sales_history(weekly, FORECAST_WEEKS))
-    forecast = mp.keep(D.sales_forecast(weekly, history, D.sales_weights(history, FORECAST_WEEKS), FORECAST_START))
+    forecast = mp.keep(D.sales_forecast(weekly, history, D.best_span(history, FORECAST_WEEKS), FORECAST_WEEKS, FORECAST_START))
     out = store.write(forecast.drop("last_week"), "dwh", "seller_demand_forecast")
     store.write(D.forecast_error(forecast), "dwh", "seller_demand_forecast_error")
     mp.release()

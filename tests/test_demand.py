@@ -1,4 +1,4 @@
-"""Seller forecasts: hand-worked history, a direct solution for the weights, and what later orders may not change."""
+"""Seller forecasts: hand-worked history, a plain search for the best span, and what later orders may not change."""
 
 from __future__ import annotations
 
@@ -25,29 +25,28 @@ def sold(spark, weeks):
 def test_weeks_begin_on_mondays(spark):
     weekly = D.weekly_sales(sold(spark, [("a", -1, 2), ("a", 0, 3), ("a", -4, 1), ("late", 1, 1)]), START)
     assert {tuple(r) for r in weekly.collect()} == {("a", -1, 2), ("a", 0, 3), ("a", -4, 1), ("late", 1, 1)}
-    got = D.sales_history(weekly, 2).orderBy("week").select("seller_id", "week", "past1", "past4", "next1", "next2").collect()
-    assert [tuple(r) for r in got] == [("a", -4, 1, 1, 0, 0), ("a", -3, 0, 1, 0, 2), ("a", -2, 0, 1, 2, None), ("a", -1, 2, 3, None, None)]
+    got = D.sales_history(weekly, 2).orderBy("week").select("seller_id", "week", "mean1", "mean2", "mean8", "next").collect()
+    assert [tuple(r) for r in got] == [("a", -4, 1, 1, 1, [0, 0]), ("a", -3, 0, 0.5, 0.5, [0, 2]), ("a", -2, 0, 0, 1 / 3, [2]), ("a", -1, 2, 1, 0.75, [])]
 
 
-def test_weights_equal_a_direct_solution(spark):
+@pytest.mark.parametrize("swing, want", [(0, 26), (30, 1)])
+def test_the_span_with_the_least_error_is_chosen(spark, swing, want):
     rnd = np.random.default_rng(2)
-    weekly = spark.createDataFrame([(f"s{s}", -w, int(n)) for s in range(8) for w, n in enumerate(rnd.poisson(s + 1, 40), 1) if n],
+    sales = np.array([rnd.poisson(5 + s + swing * (1 + np.arange(40) // 10 % 2 * 3)) for s in range(6)])  # steady, or in steps of ten weeks
+    weekly = spark.createDataFrame([(f"s{s}", w - 40, int(n)) for s, row in enumerate(sales) for w, n in enumerate(row)],
                                    "seller_id string, week int, sold long")
+    errors = {n: sum(((sales[:, max(0, t - n):t].mean(1) - sales[:, t + h]) ** 2).sum() for t in range(40 - 2 - D.CHECKED + 1, 39) for h in (0, 1))
+              for n in D.SPANS}
     history = D.sales_history(weekly, 2)
-    rows = history.where("next2 is not null").toPandas()
-    x = np.column_stack([np.ones(len(rows)), *[rows[f"past{n}"] / n for n in D.SPANS]])
-    pull = np.sqrt(D.PENALTY) * np.eye(x.shape[1])
-    want = [np.linalg.lstsq(np.vstack([x, pull]), np.concatenate([rows[f"next{h}"], pull @ D.USUAL]), rcond=None)[0] for h in (1, 2)]
-    got = D.sales_weights(history, 2)
-    assert got == pytest.approx(np.array(want), abs=1e-9)
-    assert (D.sales_weights(history.repartition(7), 2) == got).all()
+    assert D.best_span(history, 2) == D.best_span(history.repartition(7), 2) == min(errors, key=errors.get)
+    assert (D.best_span(history, 2) >= 13) == (want >= 13)
 
 
 def test_a_short_history_still_gives_a_forecast(spark):
     weekly = D.weekly_sales(sold(spark, [("a", -1, 13), ("a", 1, 2), ("new", 0, 5)]), START)
     history = D.sales_history(weekly, 2)
-    got = D.sales_forecast(weekly, history, D.sales_weights(history, 2), START).orderBy("week_start").collect()
-    assert [tuple(r) for r in got] == [("a", START, 1.0, 0, 13), ("a", START + dt.timedelta(7), 1.0, 2, 13)]
+    got = D.sales_forecast(weekly, history, D.best_span(history, 2), 2, START).orderBy("week_start").collect()
+    assert [tuple(r) for r in got] == [("a", START, 13.0, 0, 13), ("a", START + dt.timedelta(7), 13.0, 2, 13)]
 
 
 def test_later_orders_leave_the_forecast_unchanged(spark, small):
@@ -56,7 +55,7 @@ def test_later_orders_leave_the_forecast_unchanged(spark, small):
     def forecast(lines):
         weekly = D.weekly_sales(lines, START)
         history = D.sales_history(weekly, 8)
-        rows = D.sales_forecast(weekly, history, D.sales_weights(history, 8), START)
+        rows = D.sales_forecast(weekly, history, D.best_span(history, 8), 8, START)
         return {(r["seller_id"], r["week_start"]): r["forecast_lines"] for r in rows.collect()}
 
     before = forecast(lines)
