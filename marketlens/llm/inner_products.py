@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over integer vectors.
 
 Vectors are sorted by length, longest first, and packed into blocks; the queries are packed
-the same way, and every block of queries meets every block of vectors. The longest vectors
-give each query a first bound on its k-th best score. After that, Cauchy-Schwarz rules out
-whole blocks by length alone, and then single vectors: an SVD of all vectors rotates them so
+the same way. The longest vectors give each query a first bound on its k-th best score. After
+that, Cauchy-Schwarz rules out vectors by length alone: a block of queries is sent only to
+blocks of vectors long enough to reach a bound. There it rules out single vectors: an SVD of all vectors rotates them so
 that the first dimensions carry most of their length, and the partial sum over these plus the
 product of the remaining lengths bounds the score. Only the survivors get an exact score.
 """
@@ -119,6 +119,22 @@ def search(batches, bases, k: int, lead: int):
                                              names=["query_id", "vec_id", "score"])
 
 
+def meetings(blocks: DataFrame, asked: DataFrame) -> DataFrame:
+    """Join each block of queries with the blocks of vectors that can score among the best of any of its queries.
+
+    ``reach`` is how long a vector must be for that. Blocks of about equal length form a class, eight
+    for each doubling, so the table of classes stays small. Queries are copied only to classes within
+    reach, once for every ``HAND`` blocks there.
+    """
+    classed = blocks.withColumn("class", F.floor(F.log2(F.col("longest") + 1) * 8))
+    classes = classed.groupBy("dim", "class").agg(F.max("longest").alias("top"), F.ceil(F.count("*") / HAND).alias("hands"))
+    within = F.col("top") * 1.000001 + 1 >= F.col("reach")
+    sent = asked.join(classes, "dim").where(within).withColumn("hand", F.explode(F.sequence(F.lit(0).cast("long"), F.col("hands") - 1)))
+    dealt = classed.join(classes.drop("top"), ["dim", "class"]).withColumn("hand", F.pmod(F.xxhash64("ids"), "hands")).drop("hands")
+    met = dealt.join(sent.drop("top", "hands"), ["dim", "class", "hand"])
+    return met.where(F.col("longest") * 1.000001 + 1 >= F.col("reach"))
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
                        vector_col: str = "embedding", scale: int = 1024, lead: int = 16) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors.
@@ -153,13 +169,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     asked = asked.select("dim", F.col("ids").alias("q_ids"), F.col("codes").alias("q_codes"))
     asked = scratch.keep(asked.join(longest, "dim").mapInArrow(
         first_bounds, "dim int, q_ids binary, q_codes binary, least binary, reach double"))
-    # reach: how long a vector must be to score among the best of any query in the block
-    hands = max(1, blocks.count() // HAND)
-    dealt = blocks.withColumn("hand", F.pmod(F.xxhash64("ids"), F.lit(hands)))
-    asked = asked.withColumn("hand", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hands - 1).cast("long"))))
-    met = dealt.join(asked, ["dim", "hand"]).where(F.col("longest") * 1.000001 + 1 >= F.col("reach"))
-    found = met.mapInArrow(lambda b: search(b, bases, k, lead),
-                                                 "query_id long, vec_id long, score long")
+    met = meetings(blocks, asked)
+    found = met.mapInArrow(lambda b: search(b, bases, k, lead), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

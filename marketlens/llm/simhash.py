@@ -5,7 +5,8 @@ differ in few bits are linked, and linked documents form components.
 
 Fingerprints are first made distinct, so groups of copies cost one row each. Two fingerprints
 within ``d`` bits agree on at least one of ``d + 1`` bands of bits, which deals them out to
-groups; a group beyond ``GROUP`` members is cut into parts, and each pair of parts is
+groups. Large tables are cut into more bands and dealt out by several of them at once, so that
+groups stay small and a fingerprint goes to a few dozen at most. A group beyond ``GROUP`` members is cut into parts, and each pair of parts is
 searched by a task of its own. A group's index sorts its fingerprints by Gray rank, so that
 neighbours share bits, and builds a tree: a node holds the bits that everything below it
 shares and that its parent doesn't already hold. A search adds up the differing bits on the
@@ -15,6 +16,7 @@ one edge for each member of a local component, not all of its pairs.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -131,16 +133,32 @@ def local_roots(codes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return index.codes[moved], index.codes[label[moved]]
 
 
+def bit_masks(count: int, most: int, group: int) -> list[int]:
+    """Masks of which at least one hides every difference of up to ``most`` bits.
+
+    The 64 bits are cut into more than ``most`` bands, and each choice of ``most`` bands to leave
+    out gives a mask of the others, no wider than ``count`` fingerprints need to fall into groups
+    of ``group``. More bands give wider masks but more of them; the number that makes the fewest
+    copies of a fingerprint is taken.
+    """
+    wanted = max(0, math.ceil(math.log2(max(1, count) / group)))
+    choices = []
+    for bands in range(most + 1, min(most + 4, 64) + 1):
+        cuts = [round(64 * i / bands) for i in range(bands + 1)]
+        masks = set()
+        for left_out in itertools.combinations(range(bands), most):
+            bits = [bit for i in range(bands) if i not in left_out for bit in range(cuts[i], cuts[i + 1])]
+            masks.add(sum(1 << bit for bit in bits[:wanted]))
+        size = count / 2 ** min(m.bit_count() for m in masks)
+        choices.append((len(masks) * max(1.0, 2 * size / group), sorted(masks)))
+    return min(choices)[1]
+
+
 def fingerprint_links(fps: DataFrame, most: int, group: int = GROUP) -> DataFrame:
     """Edges ``u``, ``v`` that connect all distinct ``fp`` within ``most`` bits of each other."""
-    cuts = [round(64 * i / (most + 1)) for i in range(most + 2)]
-    wanted = max(0, math.ceil(math.log2(max(1, fps.count()) / group)))
-    bands = []
-    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
-        bits = min(hi - lo, wanted)
-        bands.append(F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("fp", lo).bitwiseAND(
-            F.lit((1 << bits) - 1).cast("long")).alias("value")))
-    dealt = fps.select("fp", F.explode(F.array(*bands)).alias("at")).select("fp", "at.*")
+    masks = np.array(bit_masks(fps.count(), most, group), np.uint64).view(np.int64).tolist()
+    keys = [F.struct(F.lit(i).alias("band"), F.col("fp").bitwiseAND(F.lit(m).cast("long")).alias("value")) for i, m in enumerate(masks)]
+    dealt = fps.select("fp", F.explode(F.array(*keys)).alias("at")).select("fp", "at.*")
     dealt = deal_pairs(dealt, ["band", "value"], "fp", group)
 
     def search(table: pa.Table) -> pa.Table:

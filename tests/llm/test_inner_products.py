@@ -36,3 +36,10 @@ def test_equals_all_products(spark, monkeypatch):
             assert [m[1:] for m in mine] == best[q][:7]
     assert {r["query_id"] for r in got} == best.keys()
     assert inner_products.top_inner_products(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_queries_meet_only_vectors_within_reach(spark):
+    blocks = spark.createDataFrame([(2, float(n), bytes([n])) for n in range(200)] + [(3, 500.0, b"other")], "dim int, longest double, ids binary")
+    asked = spark.createDataFrame([(2, "far", 150.0), (2, "all", 0.0), (2, "none", 900.0)], "dim int, query string, reach double")
+    met = inner_products.meetings(blocks, asked).select("query", "longest").collect()
+    assert sorted(map(tuple, met)) == [("all", float(n)) for n in range(200)] + [("far", float(n)) for n in range(149, 200)]

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
-from marketlens.llm.simhash import GrayIndex, gray_rank, near_duplicates
+from marketlens.llm import simhash
+from marketlens.llm.simhash import GrayIndex, bit_masks, gray_rank, near_duplicates
 
 
 def slow_fingerprint(text):
@@ -41,7 +43,23 @@ def test_components_equal_all_pairs(documents, corpus):
     assert len(got) < len(rows) == len(corpus)
 
 
-def test_large_groups_are_split_without_losing_links(spark):
+@pytest.mark.parametrize("count", [1, 10**5, 10**8, 10**10, 10**12])
+def test_a_mask_hides_every_small_difference(count):
+    masks = bit_masks(count, 4, 2048)
+    rnd = np.random.default_rng(6)
+    for _ in range(2000):
+        differ = sum(1 << int(b) for b in rnd.choice(64, 4, False))
+        assert any(not differ & m for m in masks)
+    assert len(masks) <= 70 and all(2048 * 2 ** m.bit_count() >= count / 4 for m in masks)
+
+
+@pytest.mark.parametrize("expected, group", [(None, 64), (10**8, 2048)])
+def test_large_groups_are_split_without_losing_links(spark, monkeypatch, expected, group):
+    if expected:  # the masks of a table of this many fingerprints
+        masks = bit_masks(expected, 4, group)
+        assert len(masks) > 5
+        monkeypatch.setattr(simhash, "bit_masks", lambda *_: masks)
+
     from marketlens.llm.components import connected_components
     from marketlens.llm.simhash import fingerprint_links
     from marketlens.session import ScratchTables
@@ -51,7 +69,7 @@ def test_large_groups_are_split_without_losing_links(spark):
     codes = np.unique([int(c) ^ sum(1 << int(b) for b in rnd.choice(64, rnd.integers(0, 6), False))
                        for c in centre for _ in range(300)]).astype(np.uint64)
     df = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "fp long")
-    roots = {r["node"]: r["root"] for r in connected_components(fingerprint_links(df, 4, group=64), ScratchTables(spark))
+    roots = {r["node"]: r["root"] for r in connected_components(fingerprint_links(df, 4, group), ScratchTables(spark))
              .collect()}
     near = np.bitwise_count(codes[:, None] ^ codes) <= 4
     label = np.arange(len(codes))
