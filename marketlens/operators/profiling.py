@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import exact_medians
 from marketlens.operators.text import reference_points
+from marketlens.session import ScratchTables
 
 DIMENSIONS = ("product_length_cm", "product_height_cm", "product_width_cm")
 MEASURES = ("product_weight_g", *DIMENSIONS)
 
+#: Training rows of a forest that one task holds.
+FOREST_ROWS = 25_000
+
 
 def flag_bad_category(products: DataFrame) -> DataFrame:
     """is_bad_category: category null, empty, only white space, or exactly 'Unknown'."""
@@ -129,11 +133,13 @@ def approx_quantiles(df: DataFrame, by: str, column: str, levels=(0.25, 0.5, 0.7
 # Repair -------------------------------------------------------------------------
 
 
-def impute_median(df: DataFrame, columns=DIMENSIONS, by: str | None = "category") -> DataFrame:
+def impute_median(df: DataFrame, columns=DIMENSIONS, by: str | None = "category",
+                  scratch: ScratchTables | None = None) -> DataFrame:
     """Fill nulls with the group median, then with the overall median of the partly filled column.
 
     Medians are exact (interpolated), see ``exact_medians``. The group table has one row per group
-    and is joined back by key; the overall medians are one row.
+    and is joined back by key; the overall medians are one row. With ``scratch``, the partly filled
+    columns are written there, since the overall medians read them several times.
     """
     columns = list(columns)
     out = df
@@ -141,6 +147,7 @@ def impute_median(df: DataFrame, columns=DIMENSIONS, by: str | None = "category"
         med = exact_medians(df, columns, by).withColumnsRenamed({c: f"_m_{c}" for c in columns})
         out = out.join(med, by, "left").withColumns(
             {c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in columns}).drop(*[f"_m_{c}" for c in columns])
+        out = scratch.keep(out) if scratch else out
     overall = exact_medians(out, columns).withColumnsRenamed({c: f"_g_{c}" for c in columns})
     out = out.crossJoin(F.broadcast(overall)).withColumns(
         {c: F.coalesce(F.col(c), F.col(f"_g_{c}")) for c in columns}).drop(*[f"_g_{c}" for c in columns])
@@ -152,6 +159,15 @@ def add_volume(df: DataFrame) -> DataFrame:
                          * F.col("product_width_cm"))
 
 
+def spread_training(train: DataFrame) -> DataFrame:
+    """Deal the rows that a forest learns from out to tasks of some ``FOREST_ROWS`` rows each.
+
+    They are few bytes but much work: by size alone, Spark would leave them all to one task.
+    """
+    tasks = -(-train.count() // FOREST_ROWS)
+    return train.repartition(tasks, "product_id") if tasks > 1 else train
+
+
 def impute_weight(products: DataFrame, seed: int = 42, trees: int = 100, depth: int = 10) -> DataFrame:
     """Predict null or non-positive weights from volume and the encoded category.
 
@@ -168,7 +184,7 @@ def impute_weight(products: DataFrame, seed: int = 42, trees: int = 100, depth:
     asm = VectorAssembler(inputCols=["_vol", "_cat"], outputCol="_features", handleInvalid="keep")
     train = asm.transform(p.where(~missing))
     model = RandomForestRegressor(featuresCol="_features", labelCol="product_weight_g", numTrees=trees,
-                                  maxDepth=depth, seed=seed, predictionCol="_pred").fit(train)
+                                  maxDepth=depth, seed=seed, predictionCol="_pred").fit(spread_training(train))
     scored = model.transform(asm.transform(p))
     return scored.withColumn(
         "product_weight_g", F.when(missing, F.col("_pred")).otherwise(F.col("product_weight_g"))
@@ -189,7 +205,7 @@ def impute_category(products: DataFrame, seed: int = 42, trees: int = 100, depth
         "_w": F.coalesce(F.col("product_weight_g"), F.col("_mw"), F.lit(0.0)),
         "_v": F.coalesce(F.col("volume_cm3"), F.col("_mv"), F.lit(0.0)),
     })
-    train = p.where(~unknown)
+    train = spread_training(p.where(~unknown))
     indexer = StringIndexer(inputCol="category", outputCol="_label", stringOrderType="alphabetAsc")
     asm = VectorAssembler(inputCols=["_w", "_v"], outputCol="_features")
     rf = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=depth,
@@ -197,15 +213,18 @@ def impute_category(products: DataFrame, seed: int = 42, trees: int = 100, depth
     model = Pipeline(stages=[indexer, asm, rf]).fit(train)
     labels = model.stages[0].labels
     back = IndexToString(inputCol="_pred", outputCol="_pred_cat", labels=labels)
-    scored = back.transform(model.stages[2].transform(asm.transform(p)))
-    return scored.withColumns({
-        "reclassified": unknown,
-        "category": F.when(unknown, F.col("_pred_cat")).otherwise(F.col("category")),
-    }).drop("_mw", "_mv", "_w", "_v", "_features", "_pred", "_pred_cat", "rawPrediction", "probability")
+    scored = back.transform(model.stages[2].transform(asm.transform(p.where(unknown))))
+    named = scored.withColumn("category", F.col("_pred_cat")).select(*products.columns, F.lit(True).alias("reclassified"))
+    return products.where(~unknown).withColumn("reclassified", F.lit(False)).unionByName(named)
+
 
+def repair_products(dim: DataFrame, seed: int = 42, scratch: ScratchTables | None = None) -> DataFrame:
+    """Median-fill sizes, add volume, predict missing weights, then unknown categories.
 
-def repair_products(dim: DataFrame, seed: int = 42) -> DataFrame:
-    """Median-fill sizes, add volume, predict missing weights, then unknown categories."""
-    step1 = add_volume(impute_median(dim))
-    step2 = impute_weight(step1, seed=seed)
+    Every step reads the one before many times. With ``scratch``, each is written there once
+    instead of being computed anew for every reader.
+    """
+    keep = scratch.keep if scratch else lambda df: df
+    step1 = keep(add_volume(impute_median(dim, scratch=scratch)))
+    step2 = keep(impute_weight(step1, seed=seed))
     return impute_category(step2, seed=seed)

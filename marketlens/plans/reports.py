@@ -160,8 +160,8 @@ def encode_category_labels(spark: SparkSession, root: str) -> DataFrame:
 def product_dimension_repair(spark: SparkSession, root: str) -> DataFrame:
     """Repair dim_products, publish it, and publish a one-row report of reclassified products."""
     mp, st = Marketplace(spark, root), _store(spark, root)
-    repaired = P.repair_products(mp.dim_products)
     scratch = ScratchTables(spark)
+    repaired = P.repair_products(mp.dim_products, scratch=scratch)
     repaired = scratch.keep(repaired.select("product_id", "category", "product_weight_g", "product_length_cm",
                                             "product_height_cm", "product_width_cm", "volume_cm3", "reclassified"))
     out = st.write(repaired.drop("reclassified"), "dwh", "dim_products")

@@ -129,3 +129,22 @@ def test_scenario_prices_every_order_once(spark, small):
     rows = scenario.scenario_financials(spark, small)
     assert rows.count() == rows.select("order_id").distinct().count() > 0
     assert rows.count() == scenario.order_economics(spark, small).count()
+
+
+def test_repair_reads_each_step_once_and_learns_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "FOREST_ROWS", 50)
+    size = F.when(F.col("id") % 11 != 0, (F.col("id") % 20 + 1).cast("double"))
+    made = spark.range(300).select(
+        F.format_string("%04d", "id").alias("product_id"), F.when(F.col("id") % 13 != 0, F.concat(F.lit("c"), F.col("id") % 3)).alias("category"),
+        F.when(F.col("id") % 7 != 0, F.col("id") % 20 * 10 + 5.0).alias("product_weight_g"), *[size.alias(c) for c in profiling.DIMENSIONS])
+    made.write.parquet(str(tmp_path / "products"))
+    dim, scratch = spark.read.parquet(str(tmp_path / "products")), ScratchTables(spark)
+    assert profiling.spread_training(dim).rdd.getNumPartitions() == 6
+    repaired = profiling.repair_products(dim, scratch=scratch)
+    assert repaired.inputFiles() and not set(repaired.inputFiles()) & set(dim.inputFiles())
+    rows, before = {r["product_id"]: r for r in repaired.collect()}, {r["product_id"]: r for r in dim.collect()}
+    assert rows.keys() == before.keys() and all(r["product_weight_g"] > 0 for r in rows.values())
+    for key, old in before.items():
+        assert all(rows[key][c] == v for c, v in old.asDict().items() if v is not None)
+        assert rows[key]["category"] in ("c0", "c1", "c2") and rows[key]["reclassified"] == (old["category"] is None)
+    scratch.drop()
