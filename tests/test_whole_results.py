@@ -65,6 +65,17 @@ def test_a_large_day_is_dealt_out_in_blocks(spark, monkeypatch):
     assert run() == whole and len(whole) == 3000
 
 
+def test_clicks_are_not_broadcast_to_orders(spark, tmp_path):
+    orders = spark.range(3000).select(F.format_string("%08d", "id").alias("order_id"), F.lit(20200101).alias("date_id"))
+    pool = spark.createDataFrame([(20200101, "A", 900, 1.0), (20200101, "B", 5000, 2.0)],
+                                 "date_id int, channel string, clicks long, unit_cost double")
+    pool.write.parquet(str(tmp_path / "pool"))
+    served = attribute_capacity(orders, spark.read.parquet(str(tmp_path / "pool")), 0.1, 0.1, 0.9, 7)
+    assert len(served.collect()) == 3000
+    joins = [line for line in served._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line and "_k#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_csv_files_load_to_the_byte(spark, tmp_path):
     # made-up rows with everything that a CSV file has to quote
     (tmp_path / "a.csv").write_bytes('﻿product_category_name,product_category_name_english\r\n'
